@@ -5,6 +5,11 @@ A global ``row_number()`` moves every row into one task, and
 the rows by the sort key, number rows inside each partition, and add per-partition
 offsets. The offset table has one row per partition, so broadcasting it is safe
 whatever the data size.
+
+Range bounds are sampled when the exchange runs, and two plan branches over the
+same ranged input may sample different bounds. The ranged, sorted rows are
+therefore checkpointed (reliably, in the shared checkpoint folder) before they
+are numbered, so positions and offsets come from the same stored partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -24,7 +31,7 @@ def _sort_cols(order: Sequence) -> list[Column]:
 def _ranged(df: DataFrame, order: Sequence, partitions: int | None) -> DataFrame:
     cols = _sort_cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = cut_lineage(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     return ranged.select(
         "*",
@@ -33,19 +40,30 @@ def _ranged(df: DataFrame, order: Sequence, partitions: int | None) -> DataFrame
     ).drop("_mid")
 
 
+LOCAL_LIMIT = 100_000
+
+
 def sequential_ids(
     df: DataFrame,
     order: Sequence,
     name: str,
     id_type: str = "bigint",
     partitions: int | None = None,
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Add ``name`` = 1..N in the total order ``order`` (columns or sort expressions).
 
     ``order`` should be a total order; rows equal in it get distinct but
-    interchangeable ids. The ranged input is reused by both branches of the plan
-    (a reused exchange), so offsets and positions come from the same partitioning.
+    interchangeable ids. Runs one job to store the ranged rows.
+
+    Inputs of at most ``local_limit`` rows (checked with a bounded count) are
+    numbered by one ordered window instead: a single task over a proven-small
+    input is cheaper than sampling, storing and offsetting ranges.
     """
+    if local_limit and partitions is None:
+        if df.limit(local_limit + 1).count() <= local_limit:
+            w = Window.orderBy(*_sort_cols(order))
+            return df.withColumn(name, F.row_number().over(w).cast(id_type))
     ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -12,6 +12,7 @@ year, because the result sheets carry no date or circuit.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from refinery.operators.quality import (
     key_group_violations,
     orphan_count,
 )
-from refinery.session import read_table, work_dir
+from refinery.session import cut_lineage, read_table, work_dir
 
 SUBJECT = "Teodor Valmarez"
 
@@ -207,6 +208,43 @@ class Star:
         }
 
 
+class LazyStar(Star):
+    """A star whose tables are built on first use, each once, and stored.
+
+    Each table is checkpointed into the shared checkpoint folder when first
+    used, so the many small aggregates of an audit read stored tables instead
+    of re-deriving the dimensions from raw text, and a report that needs two
+    tables does not pay for all six.
+    """
+
+    def __init__(self, results: DataFrame, winners: DataFrame, subject: str = SUBJECT):
+        self._results, self._winners, self._subject = results, winners, subject
+
+    @cached_property
+    def dim_season(self) -> DataFrame:
+        return cut_lineage(dim_season(self._results, self._winners))
+
+    @cached_property
+    def dim_race(self) -> DataFrame:
+        return cut_lineage(dim_race(self._winners))
+
+    @cached_property
+    def dim_driver(self) -> DataFrame:
+        return cut_lineage(dim_driver(self._winners, self._subject))
+
+    @cached_property
+    def dim_team(self) -> DataFrame:
+        return cut_lineage(dim_team(self._results, self._winners))
+
+    @cached_property
+    def fact_winners(self) -> DataFrame:
+        return cut_lineage(fact_winners(self._winners, self.dim_race, self.dim_season, self.dim_driver, self.dim_team))
+
+    @cached_property
+    def fact_results(self) -> DataFrame:
+        return cut_lineage(fact_results(self._results, self.dim_race, self.dim_season, self.dim_driver, self.dim_team, self._subject))
+
+
 def fact_winners(winners: DataFrame, races: DataFrame, seasons: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
     """Each winner row with its four dimension ids; unmatched rows are dropped.
 
@@ -224,7 +262,7 @@ def fact_winners(winners: DataFrame, races: DataFrame, seasons: DataFrame, drive
     j = j.select("year", "date", "circuit", "winner_name", "race_id", "season_id", "driver_id", "team_id", "laps", "time")
     j = sequential_ids(
         j,
-        ["year", "date", "circuit", "winner_name", "team_id", F.col("laps").asc_nulls_first(), F.col("time").asc_nulls_first()],
+        ["year", "date", "circuit", "winner_name", "team_id", F.col("laps").asc_nulls_last(), F.col("time").asc_nulls_last()],
         "fact_id",
     )
     return j.select("fact_id", "race_id", "season_id", "driver_id", "team_id", "laps", "time")
@@ -264,19 +302,8 @@ def fact_results(
 
 
 def build_star(results: DataFrame, winners: DataFrame, subject: str = SUBJECT) -> Star:
-    """The six star tables from cleaned inputs (lazy; nothing is computed here)."""
-    seasons = dim_season(results, winners)
-    races = dim_race(winners)
-    drivers = dim_driver(winners, subject)
-    teams = dim_team(results, winners)
-    return Star(
-        seasons,
-        races,
-        drivers,
-        teams,
-        fact_winners(winners, races, seasons, drivers, teams),
-        fact_results(results, races, seasons, drivers, teams, subject),
-    )
+    """The six star tables from cleaned inputs, each built when first used."""
+    return LazyStar(results, winners, subject)
 
 
 def load_clean(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
