@@ -446,3 +446,70 @@ def run_order_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_clean_order_feed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return clean_feed(spark, read_table(spark, root, "order_feed"), out_dir or work_dir(spark, "clean_order_feed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what some of the queries above return; tests compare them.
+
+_PLAIN = r"regexp_full_match(trim({c}), '[+-]?[0-9]+(\.[0-9]*)?')"
+
+
+def _num_sql(c: str) -> str:
+    return f"CASE WHEN {_PLAIN.format(c=c)} THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+INVALID_EMAILS_SQL = "SELECT * FROM shop_orders WHERE Email IS NULL OR NOT contains(Email, '@')"
+
+INVALID_PHONES_SQL = (
+    "SELECT * FROM shop_orders WHERE Phone IS NULL "
+    "OR NOT regexp_full_match(replace(replace(Phone, ' ', ''), '-', ''), '[0-9]+')"
+)
+
+INVALID_QUANTITIES_SQL = f"SELECT * FROM shop_orders WHERE {_num_sql('Quantity')} <= 0"
+
+INVALID_PRICES_SQL = f"SELECT * FROM shop_orders WHERE coalesce({_num_sql('Price')} <= 0, true)"
+
+INVALID_AGES_SQL = f"SELECT * FROM shop_orders WHERE coalesce(trunc({_num_sql('CustomerAge')}) NOT BETWEEN 0 AND 120, true)"
+
+INVALID_DATES_SQL = """
+SELECT * FROM shop_orders
+WHERE OrderDate IS NOT NULL
+  AND NOT coalesce(regexp_full_match(OrderDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(OrderDate, '%Y-%m-%d') IS NOT NULL, false)
+  AND NOT coalesce(regexp_full_match(OrderDate, '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND try_strptime(OrderDate, '%Y/%m/%d') IS NOT NULL, false)
+  AND NOT coalesce(regexp_full_match(OrderDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(OrderDate, '%m/%d/%Y') IS NOT NULL, false)
+"""
+
+COUNTRY_COUNTS_SQL = (
+    "SELECT lower(Country) AS country, count(*) AS n FROM shop_orders "
+    "WHERE Country IS NOT NULL GROUP BY 1 ORDER BY n DESC, country"
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM shop_orders" for c in ORDER_COLUMNS
+)
+
+SCHEMA_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, 'string' AS data_type, count({c}) AS non_null FROM shop_orders"
+    for i, c in enumerate(ORDER_COLUMNS)
+)
+
+DUPLICATE_COUNT_SQL = (
+    "SELECT coalesce(sum(n - 1), 0) AS duplicates FROM "
+    "(SELECT count(*) AS n FROM shop_orders GROUP BY ALL_COLUMNS)"
+).replace("ALL_COLUMNS", ", ".join(ORDER_COLUMNS))
+
+PREVIEW_SQL = (
+    "SELECT * FROM shop_orders ORDER BY TRY_CAST(OrderID AS DECIMAL(38,0)) NULLS LAST, OrderID, "
+    + ", ".join(f"{c} NULLS FIRST" for c in ORDER_COLUMNS if c != "OrderID")
+    + " LIMIT 5"
+)
+
+STRICT_CONTACTS_SQL = r"""
+SELECT OrderID,
+       CASE WHEN regexp_full_match(lower(trim(Email)), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}') THEN lower(trim(Email)) END AS email,
+       coalesce(regexp_full_match(lower(trim(Email)), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false) AS email_valid,
+       CASE WHEN length(regexp_replace(Phone, '[^0-9]', '', 'g')) BETWEEN 7 AND 15 THEN regexp_replace(Phone, '[^0-9]', '', 'g') END AS phone,
+       coalesce(length(regexp_replace(Phone, '[^0-9]', '', 'g')) BETWEEN 7 AND 15, false) AS phone_valid
+FROM shop_orders
+"""

@@ -814,3 +814,83 @@ def run_driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_retirement_causes(spark: SparkSession, root: str) -> DataFrame:
     return retirement_causes(clean_results(read_table(spark, root, "race_results")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what some of the queries above return; tests compare them.
+
+
+def _clean_sql(c: str) -> str:
+    """Text cleaning: no-break spaces to spaces, Unicode edges trimmed, empty to null."""
+    return f"nullif(regexp_replace(replace({c}, chr(160), ' '), '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '')"
+
+
+def _int_sql(c: str) -> str:
+    v = _clean_sql(c)
+    d = f"TRY_CAST({v} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\\.[0-9]*)?') AND {d} = floor({d}) THEN CAST({d} AS INTEGER) END"
+
+
+_RESULTS_CTE = f"""
+WITH r AS (
+  SELECT {_clean_sql('driver_name')} AS driver_name, {_int_sql('year')} AS year,
+         {_clean_sql('race_position')} AS pos_raw, {_int_sql('race_position')} AS pos,
+         {_clean_sql('event')} AS event, {_clean_sql('team')} AS team
+  FROM race_results
+)"""
+
+_WINNERS_CTE = f"""
+WITH w AS (
+  SELECT {_int_sql('year')} AS year,
+         CASE WHEN regexp_full_match({_clean_sql('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+              THEN CAST(try_strptime(substr({_clean_sql('date')}, 1, 10), '%Y-%m-%d') AS DATE) END AS date,
+         {_clean_sql('grand_prix')} AS grand_prix, {_clean_sql('circuit')} AS circuit,
+         {_clean_sql('continent')} AS continent, {_clean_sql('winner_name')} AS winner_name,
+         {_clean_sql('team')} AS team
+  FROM race_winners
+), facts AS (
+  SELECT * FROM w
+  WHERE year IS NOT NULL AND date IS NOT NULL AND circuit IS NOT NULL AND winner_name IS NOT NULL AND team IS NOT NULL
+)"""
+
+DRIVER_CAREER_SUMMARY_SQL = _RESULTS_CTE + """
+SELECT driver_name, count(*) AS starts, count(pos) AS finishes,
+       count(*) FILTER (WHERE lower(pos_raw) = 'ab') AS retirements, min(pos) AS best_finish,
+       min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS seasons
+FROM r WHERE driver_name IS NOT NULL GROUP BY driver_name
+"""
+
+RETIREMENT_CAUSES_SQL = _RESULTS_CTE + """
+SELECT event, count(*) AS retirements, count(DISTINCT driver_name) AS drivers
+FROM r WHERE pos IS NULL GROUP BY event ORDER BY retirements DESC, event NULLS LAST
+"""
+
+DIM_SEASON_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS season_id, year FROM (
+  SELECT DISTINCT y AS year FROM (
+    SELECT {_int_sql('year')} AS y FROM race_results UNION ALL SELECT {_int_sql('year')} FROM race_winners
+  ) WHERE y IS NOT NULL
+)"""
+
+TOP_WINNERS_SQL = _WINNERS_CTE + """
+SELECT winner_name AS driver_name, count(*) AS wins FROM facts
+GROUP BY winner_name ORDER BY wins DESC, driver_name LIMIT 10
+"""
+
+WINS_BY_TEAM_SQL = _WINNERS_CTE + """
+SELECT team AS team_name, count(*) AS wins FROM facts GROUP BY team ORDER BY wins DESC, team_name
+"""
+
+SUBJECT_WINS_SQL = _WINNERS_CTE + f"""
+SELECT count(*) AS subject_wins FROM facts WHERE winner_name = '{SUBJECT}'
+"""
+
+RACES_BY_CONTINENT_SQL = _WINNERS_CTE + """
+, races AS (
+  SELECT continent, row_number() OVER (
+    PARTITION BY year, date, circuit ORDER BY grand_prix NULLS LAST, continent NULLS LAST) AS k
+  FROM w WHERE year IS NOT NULL AND date IS NOT NULL AND circuit IS NOT NULL
+)
+SELECT continent, count(*) AS races FROM races WHERE k = 1 GROUP BY continent
+"""
