@@ -26,14 +26,25 @@ from pyspark.sql import functions as F
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
-def shingle_hashes(text) -> F.Column:
-    """Distinct hashes of the runs of 3 consecutive lower-cased words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-    idx = F.sequence(F.lit(1), F.size(words) - 2)
-    hashed = F.transform(
-        idx, lambda i: F.xxhash64(F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2))
+def words_of(text) -> F.Column:
+    """Lower-cased runs of Unicode letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def shingle_hashes(words) -> F.Column:
+    """Distinct hashes of the runs of 3 consecutive words of an array column.
+
+    The three shifted slices are zipped, so the word array is read a fixed
+    number of times per document rather than once per shingle.
+    """
+    n = F.size(words)
+    triples = F.arrays_zip(
+        F.slice(words, 1, F.greatest(n - 2, F.lit(1))),
+        F.slice(words, 2, F.greatest(n - 2, F.lit(1))),
+        F.slice(words, 3, F.greatest(n - 2, F.lit(1))),
     )
-    return F.when(F.size(words) >= 3, F.array_distinct(hashed))
+    hashed = F.transform(triples, lambda t: F.xxhash64(t["0"], t["1"], t["2"]))
+    return F.when(n >= 3, F.array_distinct(hashed))
 
 
 def _band_keys(keys: Sequence[str], bands: int, rows: int, seed: int):
@@ -77,7 +88,8 @@ def near_duplicates(
     ``keys`` identify a document (string columns); pair members are ordered by
     them. Documents with fewer than 3 words have no shingles and are left out.
     """
-    sets = docs.select(*keys, shingle_hashes(F.col(text)).alias("hashes")).where(F.col("hashes").isNotNull())
+    words = docs.select(*keys, words_of(F.col(text)).alias("_words"))
+    sets = words.select(*keys, shingle_hashes(F.col("_words")).alias("hashes")).where(F.col("hashes").isNotNull())
     schema = ", ".join([f"{k} string" for k in keys] + ["band int", "bucket bigint"])
     buckets = sets.select(*keys, "hashes").mapInPandas(_band_keys(list(keys), bands, rows, seed), schema)
     a = buckets.select(*[F.col(k).alias(f"{k}_a") for k in keys], "band", "bucket")

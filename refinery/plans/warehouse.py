@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from refinery.operators.quality import (
     key_group_violations,
     orphan_count,
 )
-from refinery.session import cut_lineage, read_table, work_dir
+from refinery.session import read_table, work_dir
 
 SUBJECT = "Teodor Valmarez"
 
@@ -208,13 +209,18 @@ class Star:
         }
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class LazyStar(Star):
-    """A star whose tables are built on first use, each once, and stored.
+    """A star whose tables are built on first use, each once, and kept.
 
-    Each table is checkpointed into the shared checkpoint folder when first
-    used, so the many small aggregates of an audit read stored tables instead
-    of re-deriving the dimensions from raw text, and a report that needs two
-    tables does not pay for all six.
+    Each table is persisted (memory, spilling to disk) when first used, so the
+    many small aggregates of an audit read it instead of re-deriving the
+    dimensions from raw text, and a report that needs two tables does not pay
+    for all six. Ids are deterministic (see :func:`sequential_ids`), so a lost
+    block is recomputed to the same rows.
     """
 
     def __init__(self, results: DataFrame, winners: DataFrame, subject: str = SUBJECT):
@@ -222,27 +228,27 @@ class LazyStar(Star):
 
     @cached_property
     def dim_season(self) -> DataFrame:
-        return cut_lineage(dim_season(self._results, self._winners))
+        return _keep(dim_season(self._results, self._winners))
 
     @cached_property
     def dim_race(self) -> DataFrame:
-        return cut_lineage(dim_race(self._winners))
+        return _keep(dim_race(self._winners))
 
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return cut_lineage(dim_driver(self._winners, self._subject))
+        return _keep(dim_driver(self._winners, self._subject))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return cut_lineage(dim_team(self._results, self._winners))
+        return _keep(dim_team(self._results, self._winners))
 
     @cached_property
     def fact_winners(self) -> DataFrame:
-        return cut_lineage(fact_winners(self._winners, self.dim_race, self.dim_season, self.dim_driver, self.dim_team))
+        return _keep(fact_winners(self._winners, self.dim_race, self.dim_season, self.dim_driver, self.dim_team))
 
     @cached_property
     def fact_results(self) -> DataFrame:
-        return cut_lineage(fact_results(self._results, self.dim_race, self.dim_season, self.dim_driver, self.dim_team, self._subject))
+        return _keep(fact_results(self._results, self.dim_race, self.dim_season, self.dim_driver, self.dim_team, self._subject))
 
 
 def fact_winners(winners: DataFrame, races: DataFrame, seasons: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
@@ -311,8 +317,9 @@ def load_clean(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def star_from_tables(spark: SparkSession, root: str, subject: str = SUBJECT) -> Star:
+    """The star over the stored raw tables; the cleaned inputs are kept, as each feeds several tables."""
     results, winners = load_clean(spark, root)
-    return build_star(results, winners, subject)
+    return build_star(_keep(results), _keep(winners), subject)
 
 
 # ---------------------------------------------------------------- audits
@@ -408,31 +415,65 @@ STAR_CONSTRAINTS = {
 }
 
 
-def constraint_report(star: Star) -> DataFrame:
-    """Violations of every declared constraint, computed before anything is written."""
-    parts = []
-    for table, df in star.tables().items():
-        pk, uniques, not_null = STAR_CONSTRAINTS[table]
-        for kind, cols in [("primary_key", pk)] + [("unique", u) for u in uniques]:
-            v = key_group_violations(df, cols, count_null_keys=(kind == "primary_key"))
-            parts.append(v.select(F.lit(f"{kind}:{table}:{','.join(cols)}").alias("constraint_name"), F.lit(table).alias("table_name"), "violations"))
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in not_null])
-        parts.append(
-            nulls.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(f"not_null:{table}:{c}").alias("constraint_name"),
-                                F.lit(table).alias("table_name"),
-                                F.col(c).alias("violations"),
-                            )
-                            for c in not_null
-                        ]
+def _table_constraints(table: str, df: DataFrame) -> DataFrame:
+    """Every constraint of one table from a single grouping-sets aggregate.
+
+    Each key (primary or unique) and each not-null column is one grouping set,
+    so the table is scanned and shuffled once: duplicated key groups are groups
+    with more than one row, and a column's null count is the size of its null
+    group.
+    """
+    pk, uniques, not_null = STAR_CONSTRAINTS[table]
+    checks = [("primary_key", pk)] + [("unique", u) for u in uniques] + [("not_null", [c]) for c in not_null]
+    cols = sorted({c for _, keys in checks for c in keys})
+    sets = []
+    for _, keys in checks:
+        if keys not in sets:
+            sets.append(keys)
+    gid = F.grouping_id(*cols)
+    groups = df.groupingSets([[F.col(c) for c in keys] for keys in sets], *cols).agg(
+        F.count(F.lit(1)).alias("_n"), gid.alias("_gid")
+    )
+
+    def set_id(keys):
+        # grouping_id sets a bit (most significant first) for each column not in the set.
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    aggs = []
+    for i, (kind, keys) in enumerate(checks):
+        in_set = F.col("_gid") == set_id(keys)
+        any_null = F.lit(False)
+        for c in keys:
+            any_null = any_null | F.col(c).isNull()
+        if kind == "not_null":
+            v = F.sum(F.when(in_set & any_null, F.col("_n")).otherwise(0))
+        else:
+            v = F.count_if(in_set & (F.col("_n") > 1) & ~any_null)
+            if kind == "primary_key":
+                v = v + F.sum(F.when(in_set & any_null, F.col("_n")).otherwise(0))
+            else:
+                v = v + F.count_if(in_set & any_null & (F.col("_n") > 1))
+        aggs.append(F.coalesce(v, F.lit(0)).cast("bigint").alias(f"v{i}"))
+    row = groups.agg(*aggs)
+    return row.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f"{kind}:{table}:{','.join(keys)}").alias("constraint_name"),
+                        F.lit(table).alias("table_name"),
+                        F.col(f"v{i}").alias("violations"),
                     )
-                )
+                    for i, (kind, keys) in enumerate(checks)
+                ]
             )
         )
+    )
+
+
+def constraint_report(star: Star) -> DataFrame:
+    """Violations of every declared constraint, computed before anything is written."""
+    parts = [_table_constraints(table, df) for table, df in star.tables().items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -123,7 +123,7 @@ def stream_trip_counts_hourly(spark: SparkSession, source: DataFrame, out_dir: s
     """
     _use_rocksdb(spark)
     trip_rows = trips.trips_of(source)
-    counts = trip_rows.where(F.col("start_time").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
+    counts = trip_rows.where(F.col("start_time").isNotNull()).groupBy(
         "start_station_id", F.window("start_time", "1 hour").alias("w")
     ).agg(F.count(F.lit(1)).alias("trips"))
     flat = counts.select("start_station_id", F.col("w.start").alias("window_start"), "trips")
