@@ -277,7 +277,7 @@ def corpus_insights(spark: SparkSession, sheets: DataFrame, out_dir: str, chord_
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_documents(read_table(spark, root, "song_sheets"))
+    return read_documents(read_table(spark, root, "song_sheets", spread=False))
 
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:
@@ -345,12 +345,12 @@ def run_song_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_chord_usage(spark: SparkSession, root: str) -> DataFrame:
-    return chord_usage(_validated(spark, root), read_table(spark, root, "chord_names"))
+    return chord_usage(_validated(spark, root), read_table(spark, root, "chord_names", spread=False))
 
 
 def run_corpus_word_insights(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "corpus_insights")
-    corpus_insights(spark, read_table(spark, root, "song_sheets"), out_dir, read_table(spark, root, "chord_names"))
+    corpus_insights(spark, read_table(spark, root, "song_sheets", spread=False), out_dir, read_table(spark, root, "chord_names", spread=False))
     return spark.read.parquet(f"{out_dir}/rankings/overall_table")
 
 
