@@ -37,6 +37,7 @@ from refinery.operators.profile import (
 )
 from refinery.session import read_table, work_dir
 from refinery.sources.csv_lines import parse_lines
+from refinery.sources.files import write_csv
 
 ORDER_COLUMNS = [
     "OrderID", "CustomerName", "Email", "Phone", "Country",
@@ -313,16 +314,7 @@ def clean_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
     raw = rows.select(*ORDER_COLUMNS)
     clean = clean_orders(raw)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    (
-        clean.write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{out_dir}/clean")
-    )
+    write_csv(clean, f"{out_dir}/clean")
     stored = spark.read.schema(clean.schema).option("header", True).option("escape", '"').csv(f"{out_dir}/clean")
     before = null_counts(raw).withColumn("side", F.lit("before"))
     after = null_counts(stored).withColumn("side", F.lit("after"))

@@ -24,6 +24,7 @@ from refinery.functions.numbers import (
     round_half_even_int,
 )
 from refinery.functions.text import clean_text, strip_ws
+from refinery.operators.frames import union_distinct
 from refinery.operators.ids import sequential_ids
 from refinery.operators.quality import (
     check_rows,
@@ -151,7 +152,7 @@ def gate_report(results: DataFrame, winners: DataFrame, raw_results=None, raw_wi
 
 
 def dim_season(results: DataFrame, winners: DataFrame) -> DataFrame:
-    years = results.select("year").unionByName(winners.select("year")).where(F.col("year").isNotNull()).distinct()
+    years = union_distinct(results, winners, column="year")
     return sequential_ids(years, ["year"], "season_id", "int").select("season_id", "year")
 
 
@@ -178,14 +179,14 @@ def dim_race(winners: DataFrame) -> DataFrame:
 def dim_driver(winners: DataFrame, subject: str = SUBJECT) -> DataFrame:
     spark = winners.sparkSession
     seed = spark.range(1).select(F.lit(subject).cast("string").alias("driver_name"))
-    names = winners.select(F.col("winner_name").alias("driver_name")).unionByName(seed)
-    names = names.where(F.col("driver_name").isNotNull()).distinct()
+    names = union_distinct(winners.select(F.col("winner_name").alias("driver_name")), seed, column="driver_name")
     return sequential_ids(names, ["driver_name"], "driver_id", "int").select("driver_id", "driver_name")
 
 
 def dim_team(results: DataFrame, winners: DataFrame) -> DataFrame:
-    teams = results.select(F.col("team").alias("team_name")).unionByName(winners.select(F.col("team").alias("team_name")))
-    teams = teams.where(F.col("team_name").isNotNull()).distinct()
+    teams = union_distinct(
+        results.select(F.col("team").alias("team_name")), winners.select(F.col("team").alias("team_name")), column="team_name"
+    )
     return sequential_ids(teams, ["team_name"], "team_id", "int").select("team_id", "team_name")
 
 
