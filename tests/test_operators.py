@@ -68,6 +68,27 @@ def test_connected_components_match_union_find(spark):
     assert {r["node"]: r["component"] for r in got} == expected
 
 
+def test_connected_components_long_chain_and_hot_key(spark):
+    """A 400-node chain in shuffled id order, a key shared by 100 nodes, and isolated nodes."""
+    rng = random.Random(11)
+    ids = list(range(1, 601))
+    rng.shuffle(ids)
+    chain = ids[:400]
+    edges = []
+    for i in range(len(chain) - 1):
+        edges += [(chain[i], f"c{i}"), (chain[i + 1], f"c{i}")]
+    hot = ids[400:500]
+    edges += [(n, "hot") for n in hot]
+    edges.append((chain[-1], "hot"))
+    expected = {n: min(chain + hot) for n in chain + hot}
+    expected.update({n: n for n in ids[500:]})
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in ids], "node int"),
+        spark.createDataFrame(edges, "node int, key string"),
+    ).collect()
+    assert {r["node"]: r["component"] for r in got} == expected
+
+
 def test_profiles_against_pandas(spark):
     import pandas as pd
 
