@@ -696,7 +696,13 @@ def incremental_load(
     ):
         cur = stored(name)
         natural = [c for c in cur.columns if c != "fact_id"]
-        new = fresh.drop("fact_id").join(cur.select(*natural), natural, "left_anti")
+        have = cur.select(*[F.col(c).alias(f"_s_{c}") for c in natural])
+        # Measures may be null, so a stored fact matches on null-safe equality.
+        same = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in natural]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        new = fresh.drop("fact_id").join(have, cond, "left_anti")
         base = cur.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
         new = sequential_ids(new, natural, "_seq")
         new = new.withColumn("fact_id", F.col("_seq") + F.lit(base)).drop("_seq")
@@ -785,33 +791,39 @@ def run_star_constraint_report(spark: SparkSession, root: str, subject: str = SU
     return constraint_report(star_from_tables(spark, root, subject))
 
 
-def run_incremental_star_load(spark: SparkSession, root: str, star_dir: str | None = None, subject: str = SUBJECT) -> DataFrame:
-    """Load the star from the seasons before the last one, then add the last season as a batch.
-
-    Returns the stored star's table counts after the increment, which equal a
-    full build over both parts.
-    """
-    results, winners = load_clean(spark, root)
-    last = results.select("year").unionByName(winners.select("year")).agg(F.max("year")).first()[0]
-    star_dir = star_dir or work_dir(spark, "race_star_incremental")
-    before_r = results.where(F.col("year") < last)
-    before_w = winners.where(F.col("year") < last)
-    _store_plain(spark, before_r, before_w, star_dir, subject)
-    incremental_load(
-        spark, star_dir,
-        results.where(~(F.col("year") < last) | F.col("year").isNull()),
-        winners.where(~(F.col("year") < last) | F.col("year").isNull()),
-        subject,
-    )
-    stored = Star(*[spark.read.parquet(f"{star_dir}/{n}") for n in (
-        "dim_season", "dim_race", "dim_driver", "dim_team", "fact_winners", "fact_results")])
-    return table_counts(stored)
-
-
-def _store_plain(spark, results, winners, out_dir, subject):
+def store_star(spark: SparkSession, results: DataFrame, winners: DataFrame, out_dir: str, subject: str = SUBJECT) -> Star:
+    """Write the six star tables of cleaned inputs as plain Parquet tables and return them as stored."""
     star = build_star(results, winners, subject)
     for name, df in star.tables().items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return stored_star(spark, out_dir)
+
+
+def stored_star(spark: SparkSession, star_dir: str) -> Star:
+    """The six tables of a star stored under ``star_dir``."""
+    return Star(*[spark.read.parquet(f"{star_dir}/{n}") for n in _TABLE_NAMES])
+
+
+_TABLE_NAMES = ("dim_season", "dim_race", "dim_driver", "dim_team", "fact_winners", "fact_results")
+
+
+def load_then_increment(
+    spark: SparkSession,
+    star_dir: str,
+    results: DataFrame,
+    winners: DataFrame,
+    results_batch: DataFrame,
+    winners_batch: DataFrame,
+    subject: str = SUBJECT,
+) -> DataFrame:
+    """Store the star of a first load, add a later batch to it, and return the stored table counts.
+
+    All four inputs are cleaned tables. When the batch holds whole seasons that
+    follow the first load's, the counts equal those of one build over both.
+    """
+    store_star(spark, results, winners, star_dir, subject)
+    incremental_load(spark, star_dir, results_batch, winners_batch, subject)
+    return table_counts(stored_star(spark, star_dir))
 
 
 def run_top_winners(spark: SparkSession, root: str, k: int = 10, subject: str = SUBJECT) -> DataFrame:
