@@ -137,3 +137,28 @@ def test_near_duplicates_find_close_pairs_and_only_those(spark):
         assert v >= 0.6
         exact = len(sets[k[:2]] & sets[k[2:]]) / len(sets[k[:2]] | sets[k[2:]])
         assert abs(v - exact) < 1e-9
+
+
+def test_near_duplicates_list_every_pair_of_a_copied_text(spark):
+    """A text stored 25 times, one edited version, and an unrelated text."""
+    rng = random.Random(5)
+    vocab = [f"w{i}" for i in range(400)]
+    text = " ".join(rng.choice(vocab) for _ in range(150))
+    other = " ".join(rng.choice(vocab) for _ in range(150))
+    edited = text.split()
+    edited[70] = "otra"
+    docs = [("hot", f"c{i:02d}", text) for i in range(25)] + [("ed", "v2", " ".join(edited)), ("un", "o", other)]
+    df = spark.createDataFrame(docs, "artist string, doc_key string, text string").repartition(4)
+    got = {(r["artist_a"], r["doc_key_a"], r["artist_b"], r["doc_key_b"]): r["similarity"] for r in near_duplicates(df, ["artist", "doc_key"], "text").collect()}
+    sets = {(a, k): _shingles(t) for a, k, t in docs}
+    keys = sorted(sets)
+    expected = {}
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= 0.8:
+                expected[a + b] = j
+    assert len(expected) == 25 * 24 // 2 + 25
+    assert got.keys() == expected.keys()
+    for k, v in got.items():
+        assert abs(v - expected[k]) < 1e-9
