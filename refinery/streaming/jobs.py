@@ -115,11 +115,26 @@ def stream_weather_latest(spark: SparkSession, source: DataFrame, out_dir: str)
     return spark.read.parquet(target)
 
 
+def latest_counts(changes_dir: str, spark: SparkSession, keys: list[str], value: str) -> DataFrame:
+    """The current value per key of a change log written by :func:`stream_trip_counts_hourly`.
+
+    Each micro-batch stores the new totals of the keys it changed under
+    ``batch_id=<n>``; the current total of a key is the one of its latest batch.
+    The fold is a partial aggregate, so it costs one pass over the log.
+    """
+    log = spark.read.parquet(changes_dir)
+    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+
+
 def stream_trip_counts_hourly(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
     """Hourly trip counts per start station, updated as archives arrive.
 
     Arriving trips are deduplicated against all earlier ones (state), then
-    counted per station and hour; late trips update their own window.
+    counted per station and hour; late trips update their own window. The
+    aggregate runs in update mode: a micro-batch writes only the windows it
+    changed, with their new totals, into its own ``batch_id=`` folder of a change
+    log (overwritten if the batch is replayed after a failure), so the cost of a
+    batch follows its own size, not the size of all history.
     """
     _use_rocksdb(spark)
     trip_rows = trips.trips_of(source)
@@ -127,20 +142,20 @@ def stream_trip_counts_hourly(spark: SparkSession, source: DataFrame, out_dir: s
         "start_station_id", F.window("start_time", "1 hour").alias("w")
     ).agg(F.count(F.lit(1)).alias("trips"))
     flat = counts.select("start_station_id", F.col("w.start").alias("window_start"), "trips")
-    target = f"{out_dir}/hourly_counts"
+    changes = f"{out_dir}/hourly_count_changes"
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
     q = (
-        flat.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        flat.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return spark.read.parquet(target)
+    return latest_counts(changes, spark, ["start_station_id", "window_start"], "trips")
 
 
 # ---------------------------------------------------------------- table entry points

@@ -46,3 +46,28 @@ def test_weather_latest_stream(spark, small, scratch_dir):
     latest = payloads.latest_weather(payloads.parse_weather(payloads.replies(raw, "weather")))
     expected = latest.select("city_id", *S.WEATHER_COLUMNS)
     assert _rows(got) == _rows(expected)
+
+
+def test_trip_counts_stream_counts_repeats_once_and_restarts(spark, small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from refinery.plans import trips
+
+    raw = spark.read.parquet(f"{small}/trip_archives.parquet")
+    paths = sorted(r["path"] for r in raw.select("path").collect())
+    first = raw.where(F.col("path").isin(paths[: len(paths) // 2 + 1]))
+    rest = raw.where(~F.col("path").isin(paths[: len(paths) // 2 + 1]))
+    src = f"{scratch_dir}/src"
+    _arrivals(spark, first, f"{src}/a", 2)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    S.stream_trip_counts_hourly(spark, stream, f"{scratch_dir}/out")
+    # After a restart: the other archives, and one archive that arrived before.
+    _arrivals(spark, rest.unionByName(first.limit(1)), f"{src}/b", 2)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    got = S.stream_trip_counts_hourly(spark, stream, f"{scratch_dir}/out")
+    batch = trips.trips_of(raw).where(F.col("start_time").isNotNull())
+    expected = batch.groupBy("start_station_id", F.window("start_time", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    assert got.columns == ["start_station_id", "window_start", "trips"]
+    assert _rows(got) == _rows(expected)
