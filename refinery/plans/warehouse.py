@@ -624,31 +624,23 @@ def build_and_store_star(
 ) -> DataFrame:
     """Build the star, check constraints, replace the six tables, then audit what was written.
 
-    Dimensions are written first and read back, so both facts join the stored
-    dimensions instead of recomputing them, and the planner sees their real size.
+    The tables checked are the tables written: each is persisted when first
+    built, so the writes reuse it instead of deriving it again. The audit reads
+    the written tables back, so it checks what is stored. Its result is a fixed
+    list of about twenty named checks, returned as rows.
     """
     lazy = build_star(results, winners, subject)
     constraints = check_rows(constraint_report(lazy))
     enforce(constraints, "star constraints")
-    dims = {}
-    for name in ("dim_season", "dim_race", "dim_driver", "dim_team"):
-        getattr(lazy, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        dims[name] = spark.read.parquet(f"{out_dir}/{name}")
-    fw = fact_winners(winners, dims["dim_race"], dims["dim_season"], dims["dim_driver"], dims["dim_team"])
-    fr = fact_results(results, dims["dim_race"], dims["dim_season"], dims["dim_driver"], dims["dim_team"], subject)
-    fw.write.mode("overwrite").parquet(f"{out_dir}/fact_winners")
-    fr.write.mode("overwrite").parquet(f"{out_dir}/fact_results")
-    stored = Star(
-        dims["dim_season"], dims["dim_race"], dims["dim_driver"], dims["dim_team"],
-        spark.read.parquet(f"{out_dir}/fact_winners"), spark.read.parquet(f"{out_dir}/fact_results"),
-    )
+    for name, df in lazy.tables().items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    stored = Star(*[spark.read.parquet(f"{out_dir}/{n}") for n in _TABLE_NAMES])
     for name, df in stored.tables().items():
         df.createOrReplaceTempView(name)
     audit = audit_report(stored, expected_results(results, subject))
-    audit.write.mode("overwrite").parquet(f"{out_dir}/_audit")
-    report = spark.read.parquet(f"{out_dir}/_audit")
-    enforce(report.collect(), "star audit")
-    return report
+    rows = audit.collect()
+    enforce(rows, "star audit")
+    return spark.createDataFrame(rows, audit.schema)
 
 
 def incremental_load(
