@@ -940,3 +940,36 @@ RACES_BY_CONTINENT_SQL = _WINNERS_CTE + """
 )
 SELECT continent, count(*) AS races FROM races WHERE k = 1 GROUP BY continent
 """
+
+DIM_DRIVER_SQL = _WINNERS_CTE + f"""
+, names AS (SELECT winner_name AS driver_name FROM w WHERE winner_name IS NOT NULL UNION SELECT '{SUBJECT}')
+SELECT CAST(row_number() OVER (ORDER BY driver_name) AS INTEGER) AS driver_id, driver_name FROM names
+"""
+
+DIM_TEAM_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY team_name) AS INTEGER) AS team_id, team_name FROM (
+  SELECT {_clean_sql('team')} AS team_name FROM race_results
+  UNION SELECT {_clean_sql('team')} FROM race_winners
+) WHERE team_name IS NOT NULL
+"""
+
+_RACES_CTE = _WINNERS_CTE + """
+, picked AS (
+  SELECT year, date, circuit, grand_prix, continent, row_number() OVER (
+    PARTITION BY year, date, circuit ORDER BY grand_prix NULLS LAST, continent NULLS LAST) AS k
+  FROM w WHERE year IS NOT NULL AND date IS NOT NULL AND circuit IS NOT NULL
+), races AS (
+  SELECT CAST(row_number() OVER (ORDER BY year, date, circuit) AS INTEGER) AS race_id, year,
+         CAST(row_number() OVER (PARTITION BY year ORDER BY date, circuit) AS INTEGER) AS race_number,
+         grand_prix, date, circuit, continent
+  FROM picked WHERE k = 1
+)"""
+
+DIM_RACE_SQL = _RACES_CTE + """
+SELECT race_id, year, race_number, grand_prix, date, circuit, continent FROM races
+"""
+
+RACES_WITHOUT_WINNER_SQL = _RACES_CTE + """
+SELECT race_id, year, date, circuit, grand_prix FROM races r
+WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.year = r.year AND f.date = r.date AND f.circuit = r.circuit)
+"""
