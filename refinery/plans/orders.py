@@ -505,3 +505,39 @@ SELECT OrderID,
        coalesce(length(regexp_replace(Phone, '[^0-9]', '', 'g')) BETWEEN 7 AND 15, false) AS phone_valid
 FROM shop_orders
 """
+
+# Unicode-aware trim of leading and trailing white space, no-break spaces included.
+_STRIP_SQL = r"regexp_replace({c}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
+
+
+def _title_sql(c: str) -> str:
+    """Each run of letters with its first letter upper-cased and the rest lower-cased."""
+    runs = rf"regexp_extract_all({c}, '(\pL+|\PL+)')"
+    return (
+        f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform({runs}, "
+        r"lambda p: CASE WHEN regexp_matches(p, '^\pL') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '') END"
+    )
+
+
+def _strict_num_sql(c: str) -> str:
+    s = _STRIP_SQL.format(c=c)
+    return rf"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST({s} AS DOUBLE) END"
+
+
+_COUNTRY = _title_sql(_STRIP_SQL.format(c="Country"))
+_PHONE = "replace(replace(Phone, ' ', ''), '-', '')"
+
+CLEAN_ORDERS_SQL = f"""
+SELECT DISTINCT
+  TRY_CAST(OrderID AS BIGINT) AS OrderID,
+  {_STRIP_SQL.format(c=_title_sql('CustomerName'))} AS CustomerName,
+  lower({_STRIP_SQL.format(c='Email')}) AS Email,
+  CASE WHEN regexp_full_match({_PHONE}, '[0-9]{{7,15}}') THEN {_PHONE} END AS Phone,
+  CASE {_COUNTRY} {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_ALIASES.items())} ELSE {_COUNTRY} END AS Country,
+  CASE WHEN regexp_full_match(OrderDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(OrderDate, '%Y-%m-%d') AS DATE) END AS OrderDate,
+  CASE WHEN {_strict_num_sql('Quantity')} > 0 THEN TRY_CAST(trunc({_strict_num_sql('Quantity')}) AS INTEGER) END AS Quantity,
+  CASE WHEN {_strict_num_sql('Price')} > 0 THEN {_strict_num_sql('Price')} END AS Price,
+  CASE WHEN trunc({_strict_num_sql('CustomerAge')}) BETWEEN 0 AND 120 THEN CAST(trunc({_strict_num_sql('CustomerAge')}) AS INTEGER) END AS CustomerAge,
+  OrderStatus
+FROM shop_orders
+"""
