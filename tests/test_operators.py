@@ -162,3 +162,14 @@ def test_near_duplicates_list_every_pair_of_a_copied_text(spark):
     assert got.keys() == expected.keys()
     for k, v in got.items():
         assert abs(v - expected[k]) < 1e-9
+
+
+def test_sequential_ids_checked_paths_agree(spark):
+    """Above and below the size limit, the numbering is the same total order."""
+    rng = random.Random(8)
+    rows = [(rng.randint(0, 30), f"s{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, s string").repartition(5)
+    expected = {s: i + 1 for i, (_, s) in enumerate(sorted(rows))}
+    for limit in (10, 1000):
+        got = sequential_ids(df, ["k", "s"], "id", local_limit=limit).collect()
+        assert {r["s"]: r["id"] for r in got} == expected
