@@ -424,6 +424,26 @@ def run_approx_order_profile(spark: SparkSession, root: str) -> DataFrame:
     return approx_profile(_raw(spark, root), measure_exprs())
 
 
+def status_by_month(clean: DataFrame) -> DataFrame:
+    """Clean orders per status and month of the order date, with units and value.
+
+    Orders without a readable date are left out; ``value`` sums quantity times
+    price over orders that have both. A partial aggregate, so a dominant status
+    costs one row per map task.
+    """
+    d = clean.where(F.col("OrderDate").isNotNull())
+    both = F.col("Quantity").isNotNull() & F.col("Price").isNotNull()
+    return d.groupBy("OrderStatus", F.trunc("OrderDate", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("Quantity").cast("bigint").alias("units"),
+        F.sum(F.when(both, F.col("Quantity") * F.col("Price"))).alias("value"),
+    )
+
+
+def run_order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return status_by_month(clean_orders(_raw(spark, root)))
+
+
 def run_order_value_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     return value_by_country_month(clean_orders(_raw(spark, root)))
 
@@ -541,3 +561,9 @@ SELECT DISTINCT
   OrderStatus
 FROM shop_orders
 """
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+SELECT OrderStatus, CAST(date_trunc('month', OrderDate) AS DATE) AS month, count(*) AS orders,
+       sum(Quantity) AS units, sum(CASE WHEN Quantity IS NOT NULL AND Price IS NOT NULL THEN Quantity * Price END) AS value
+FROM ({CLEAN_ORDERS_SQL}) WHERE OrderDate IS NOT NULL GROUP BY 1, 2
+"""

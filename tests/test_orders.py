@@ -99,3 +99,23 @@ def test_feed_parsing_counts_fields_and_pads(spark):
     rej = rejects.collect()
     assert [(r["line_no"], r["fields"]) for r in rej] == [(5, 11)]
     assert not rej[0]["line"].endswith("\r")
+
+
+def test_status_by_month(spark):
+    import datetime as dt
+
+    # Invented clean orders: two statuses, one missing date, one missing price.
+    rows = [
+        (1, "Shipped", dt.date(2024, 1, 5), 2, 10.0),
+        (2, "Shipped", dt.date(2024, 1, 20), 1, None),
+        (3, "Pending", dt.date(2024, 2, 1), None, 5.0),
+        (4, "Shipped", None, 3, 1.0),
+        (5, "Shipped", dt.date(2024, 2, 29), 4, 2.5),
+    ]
+    df = spark.createDataFrame(rows, "OrderID bigint, OrderStatus string, OrderDate date, Quantity int, Price double")
+    got = {(r["OrderStatus"], r["month"]): (r["orders"], r["units"], r["value"]) for r in O.status_by_month(df).collect()}
+    assert got == {
+        ("Shipped", dt.date(2024, 1, 1)): (2, 3, 20.0),
+        ("Pending", dt.date(2024, 2, 1)): (1, None, None),
+        ("Shipped", dt.date(2024, 2, 1)): (1, 4, 10.0),
+    }
