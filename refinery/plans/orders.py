@@ -567,3 +567,24 @@ SELECT OrderStatus, CAST(date_trunc('month', OrderDate) AS DATE) AS month, count
        sum(Quantity) AS units, sum(CASE WHEN Quantity IS NOT NULL AND Price IS NOT NULL THEN Quantity * Price END) AS value
 FROM ({CLEAN_ORDERS_SQL}) WHERE OrderDate IS NOT NULL GROUP BY 1, 2
 """
+
+ORDER_VALUE_BY_COUNTRY_MONTH_SQL = f"""
+SELECT Country, CAST(date_trunc('month', OrderDate) AS DATE) AS month, count(*) AS orders, sum(Quantity) AS units,
+       sum(CASE WHEN Quantity IS NOT NULL AND Price IS NOT NULL THEN Quantity * Price END) AS value,
+       count(*) FILTER (WHERE Quantity IS NOT NULL AND Price IS NOT NULL) AS priced_orders
+FROM ({CLEAN_ORDERS_SQL}) WHERE OrderDate IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_CLEANING_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM shop_orders) AS rows_before, (SELECT count(*) FROM ({CLEAN_ORDERS_SQL})) AS rows_after
+"""
+
+_CONTENT = ", ".join(c for c in ORDER_COLUMNS if c != "OrderID")
+
+DEDUP_BY_CONTENT_SQL = f"""
+SELECT min(OrderID) AS OrderID, {_CONTENT} FROM ({CLEAN_ORDERS_SQL}) GROUP BY {_CONTENT}
+"""
+
+DUPLICATE_ORDER_ROWS_SQL = f"""
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY {_CONTENT}) AS group_size FROM shop_orders) WHERE group_size > 1
+"""
