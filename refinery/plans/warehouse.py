@@ -973,3 +973,43 @@ RACES_WITHOUT_WINNER_SQL = _RACES_CTE + """
 SELECT race_id, year, date, circuit, grand_prix FROM races r
 WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.year = r.year AND f.date = r.date AND f.circuit = r.circuit)
 """
+
+_RESULT_TEXT_SQL = ["driver_name", "grand_prix", "team", "constructor", "car", "engine_type", "tyre", "event"]
+
+# The subject's result rows numbered within each year and linked to the race of that ordinal.
+_FACT_RESULTS_CTE = _RACES_CTE + f"""
+, rr AS (
+  SELECT {_clean_sql('driver_name')} AS driver_name, {_int_sql('race_number')} AS race_number, {_int_sql('year')} AS year,
+         {_clean_sql('grand_prix')} AS grand_prix, {_clean_sql('team')} AS team, {_int_sql('driver_number')} AS driver_number,
+         {_clean_sql('constructor')} AS constructor, {_clean_sql('car')} AS car, {_clean_sql('engine_type')} AS engine_type,
+         {_clean_sql('tyre')} AS tyre, {_int_sql('grid_position')} AS grid_position, {_int_sql('race_position')} AS race_position,
+         {_clean_sql('race_position')} AS race_position_raw,
+         CAST({_int_sql('race_position')} IS NOT NULL AS INTEGER) AS did_finish, {_clean_sql('event')} AS event
+  FROM race_results
+), sub AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY race_number NULLS LAST,
+    driver_name NULLS FIRST, grand_prix NULLS FIRST, team NULLS FIRST, driver_number NULLS FIRST,
+    constructor NULLS FIRST, car NULLS FIRST, engine_type NULLS FIRST, tyre NULLS FIRST,
+    grid_position NULLS FIRST, race_position NULLS FIRST, race_position_raw NULLS FIRST,
+    did_finish NULLS FIRST, event NULLS FIRST) AS season_round
+  FROM rr WHERE driver_name = '{SUBJECT}' AND year IS NOT NULL
+), fr AS (
+  SELECT s.*, r.race_id FROM sub s JOIN races r ON r.year = s.year AND r.race_number = s.season_round
+  WHERE s.team IS NOT NULL
+)"""
+
+SUBJECT_PARTICIPATION_SQL = _FACT_RESULTS_CTE + """
+SELECT count(*) AS total_races, sum(CASE WHEN did_finish = 0 THEN 1 ELSE 0 END) AS dnfs FROM fr
+"""
+
+SUBJECT_PODIUM_SQL = _FACT_RESULTS_CTE + """
+SELECT race_position, count(*) AS times FROM fr WHERE did_finish = 1 AND race_position <= 3 GROUP BY 1 ORDER BY 1
+"""
+
+SUBJECT_AVG_FINISH_SQL = _FACT_RESULTS_CTE + """
+SELECT year, avg(race_position) AS avg_finish_position FROM fr WHERE did_finish = 1 GROUP BY year ORDER BY year
+"""
+
+SUBJECT_AVG_CHANGE_SQL = _FACT_RESULTS_CTE + """
+SELECT avg(race_position - grid_position) AS avg_position_change FROM fr WHERE did_finish = 1 AND grid_position IS NOT NULL
+"""
