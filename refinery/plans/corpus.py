@@ -104,7 +104,15 @@ def strip_chords(text: Column) -> Column:
 
 
 def lyrics_of(validated: DataFrame) -> DataFrame:
-    ok = validated.where(F.col("status") == "ok")
+    """Chord-free lyrics of the ok documents.
+
+    The ok documents are selected by a generator rather than a filter: a
+    filter on the status would be pushed below the projection that cleans the
+    text and repeat the whole rewrite chain once per reference to the text,
+    while a generator's output is computed once.
+    """
+    ok_text = F.explode(F.when(F.col("status") == "ok", F.array(F.col("text")))).alias("text")
+    ok = validated.select("artist", "doc_key", ok_text)
     return ok.select("artist", "doc_key", strip_chords(F.col("text")).alias("lyrics"))
 
 
