@@ -20,22 +20,30 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence, k: in
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+def _prune(summary: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries pruning: subtract the (counters+1)-th largest count, keep what stays positive."""
+    if len(summary) <= counters:
+        return summary
+    summary = summary.sort_values(ascending=False)
+    cut = summary.iloc[counters]
+    summary = summary.iloc[:counters] - cut
+    return summary[summary > 0]
+
+
 def _summaries(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b["item"] for b in batches]
-        if not parts:
-            return
-        items = pd.concat(parts, ignore_index=True).dropna()
-        if items.empty:
+        # Each Arrow batch is counted and merged into the running summary, which
+        # is pruned back to ``counters`` entries, so memory follows the batch
+        # size and the summary, not the partition.
+        summary = pd.Series(dtype="int64")
+        for b in batches:
+            items = b["item"].dropna()
+            if items.empty:
+                continue
+            summary = _prune(summary.add(items.value_counts(), fill_value=0).astype("int64"), counters)
+        if summary.empty:
             return
-        counts = items.value_counts(sort=True)
-        if len(counts) > counters:
-            # Misra-Gries summary of this partition: subtract the (counters+1)-th
-            # largest count and keep what stays positive.
-            cut = int(counts.iloc[counters])
-            counts = counts.iloc[:counters] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"item": counts.index.astype(str), "n": counts.to_numpy().astype("int64")})
+        yield pd.DataFrame({"item": summary.index.astype(str), "n": summary.to_numpy().astype("int64")})
 
     return run
 
@@ -44,7 +52,8 @@ def approx_top_counts(df: DataFrame, item: str, counters: int = 2000) -> DataFra
     """Approximate counts of the most frequent values of ``item``.
 
     Each partition is summarised by at most ``counters`` (value, count) pairs
-    (a mergeable Misra-Gries summary), and the summaries are summed. Estimates
+    (a mergeable Misra-Gries summary, folded batch by batch), and the
+    summaries are summed. Estimates
     never exceed the exact count and fall short of it by at most W/(counters+1),
     W being the number of non-null values, so the shuffle stays at
     ``counters`` rows per partition however large the vocabulary.
