@@ -71,3 +71,21 @@ def test_trip_counts_stream_counts_repeats_once_and_restarts(spark, small, scrat
     )
     assert got.columns == ["start_station_id", "window_start", "trips"]
     assert _rows(got) == _rows(expected)
+
+
+def test_change_log_keeps_latest_batch_and_replays_idempotently(spark, scratch_dir):
+    import datetime as dt
+
+    log = f"{scratch_dir}/changes"
+    h = dt.datetime(2025, 1, 1, 8)
+    batches = {0: [(1, h, 2), (2, h, 1)], 1: [(1, h, 5)], 2: [(3, h, 1)]}
+    for batch_id, rows in batches.items():
+        spark.createDataFrame(rows, "start_station_id bigint, window_start timestamp_ntz, trips bigint").write.mode(
+            "overwrite"
+        ).parquet(f"{log}/batch_id={batch_id}")
+    # A replay of batch 1 rewrites its own folder only.
+    spark.createDataFrame(batches[1], "start_station_id bigint, window_start timestamp_ntz, trips bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{log}/batch_id=1")
+    got = S.latest_counts(log, spark, ["start_station_id", "window_start"], "trips")
+    assert _rows(got.select("start_station_id", "trips")) == [(1, 5), (2, 1), (3, 1)]
