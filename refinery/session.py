@@ -13,20 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """One stored Parquet table ``<root>/<name>.parquet``.
-
-    A table stored as one small file is a single input split, which would put
-    all per-row work (regular expressions, parsing) in one task. With ``spread``
-    such a table is spread round-robin over the cluster's cores; a table that
-    already has that many splits is returned as it is.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One stored Parquet table ``<root>/<name>.parquet``, in the splits the scan settings give."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
