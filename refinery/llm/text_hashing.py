@@ -38,6 +38,26 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on; ``size - 1`` fewer values than bytes.
+
+    Hashes of neighbouring strings combine into those of longer ones, so the
+    work grows with the logarithm of ``size``. Apply ``mix`` before using parts of a hash.
+    """
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    part, width, out, done = BYTE_VALUES[data], 1, None, 0
+    while True:
+        shift = np.uint64(pow(int(BASE), width, 2**64))
+        if size & width:
+            out = part if out is None else out[: len(part) - done] * shift + part[done:]
+            done += width
+        if done == size:
+            return out[: len(data) - size + 1]
+        part = part[:-width] * shift + part[width:]
+        width *= 2
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column end to end, and its n + 1 offsets; null texts are empty."""
     column = column.cast(pa.large_string()).fill_null("")
