@@ -9,7 +9,7 @@ MapReduce and Beyond", SoCC 2014): the number of rounds grows with the
 logarithm of the component size, not with the length of its longest chain.
 
 Edges are kept oriented ``(hi, lo)`` with ``hi > lo``. When every ``lo`` is a
-root (a node that is no edge's ``hi``), the edges form one star per component
+root (a node that is no edge's ``hi``) and every ``hi`` has one edge, the edges form one star per component
 centred on its smallest node, and the labels are read off. Every round's edges
 are checkpointed into the shared checkpoint folder, so the lineage stays short
 and a lost executor costs one round. Per-node minima are partial aggregates,
@@ -51,9 +51,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge's ``lo`` is itself the ``hi`` of another edge."""
+    """True when every ``hi`` has one edge, and no edge's ``lo`` is itself the ``hi`` of another."""
     inner = edges.select(F.col("lo").alias("hi")).join(edges.select("hi"), "hi", "left_semi")
-    return inner.limit(1).count() == 0
+    shared = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hi")
+    return inner.unionByName(shared).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:

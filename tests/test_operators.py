@@ -173,3 +173,10 @@ def test_sequential_ids_checked_paths_agree(spark):
     for limit in (10, 1000):
         got = sequential_ids(df, ["k", "s"], "id", local_limit=limit).collect()
         assert {r["s"]: r["id"] for r in got} == expected
+
+
+def test_components_join_through_a_node_with_two_keys(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(1, 6)], "node long")
+    edges = spark.createDataFrame([(1, "a"), (5, "a"), (2, "b"), (5, "b")], "node long, key string")
+    rows = connected_components(nodes, edges).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 1)]
