@@ -24,7 +24,7 @@ from refinery.llm.text_hashing import BASE, blocks, gram_hashes, mix, text_bytes
 from refinery.session import cut_lineage, read_table
 
 GRAM = 24
-PIECE = 1 << 18  # windows looked at together
+PIECE = 1 << 16  # windows looked at together
 NO_ID = 2**63 - 1  # stands for a null id, so such documents come last
 
 

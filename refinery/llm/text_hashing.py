@@ -16,6 +16,7 @@ import pyarrow as pa
 _RNG = np.random.Generator(np.random.PCG64(20250711))
 BYTE_VALUES = _RNG.integers(1, 2**64, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C13)  # 3 modulo 8: its powers repeat as late as possible
+SHINGLE_BITS = 42  # leaves 22 bits for the row within a block
 WORD_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _IS_SPACE = np.zeros(256, bool)
@@ -110,7 +111,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed word shingles of each text, sorted by row: ``(values, n + 1 offsets)``.
+    """Distinct hashed word shingles of each text, in ascending order: ``(values, n + 1 offsets)``.
 
     A text with fewer than ``size`` words gives its whole word sequence as one
     shingle; a text without words gives none.
@@ -131,9 +132,10 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         value = np.where(here, mix(value * BASE + shifted + np.uint64(k)), value)
         alive &= here | (position == 0)
     value, row = value[alive], rows[alive]
-    order = np.lexsort((value, row))
-    value, row = value[order], row[order]
-    fresh = np.ones(len(value), bool)
-    fresh[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
-    value, row = value[fresh], row[fresh]
+    # One sort of packed numbers: the row above, 42 bits of the hash below.
+    packed = np.sort((row.astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (value >> np.uint64(64 - SHINGLE_BITS)))
+    fresh = np.ones(len(packed), bool)
+    fresh[1:] = packed[1:] != packed[:-1]
+    packed = packed[fresh]
+    value, row = packed & np.uint64(2**SHINGLE_BITS - 1), packed >> np.uint64(SHINGLE_BITS)
     return value, np.searchsorted(row, np.arange(len(column) + 1))
