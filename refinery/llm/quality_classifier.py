@@ -25,6 +25,7 @@ BUCKETS = 1 << 14
 STRUCTURE = 8
 FACTORS = 8
 SAMPLE_ROWS = 20_000
+THRESHOLD = 0.3  # documents that score less are rejected
 
 
 @dataclass
@@ -198,7 +199,18 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
-def run_quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def keep_good(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores at least ``threshold``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                yield part.filter(pa.array(model.probability(text_features(part.column("text"))) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def run_quality_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
