@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.text_hashing import BASE, blocks, mix, shingle_sets
@@ -73,6 +73,11 @@ def forest(count: int, near) -> Iterator[tuple[int, int]]:
             left = left[~linked]
 
 
+def _within_distance(marks: np.ndarray):
+    """Tells which rows of ``marks`` differ from one row in at most ``MOST_ERRORS`` symbols."""
+    return lambda x, others: (marks[others] != marks[x]).sum(1) <= MOST_ERRORS
+
+
 def signature_edges(ids: np.ndarray, marks: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Spanning pairs of ids within ``MOST_ERRORS``, for each group of signatures."""
     sizes = np.diff(offsets)
@@ -82,7 +87,7 @@ def signature_edges(ids: np.ndarray, marks: np.ndarray, offsets: np.ndarray) ->
     edges = [np.stack([ids[simple], ids[first[simple]]])]
     for at in np.flatnonzero(~np.logical_and.reduceat(close, offsets[:-1])):
         own, own_ids = marks[offsets[at] : offsets[at + 1]], ids[offsets[at] : offsets[at + 1]]
-        pairs = list(forest(len(own), lambda x, others: (own[others] != own[x]).sum(1) <= MOST_ERRORS))  # noqa: B023
+        pairs = list(forest(len(own), _within_distance(own)))
         if pairs:
             edges.append(own_ids[np.array(pairs).T])
     return edges

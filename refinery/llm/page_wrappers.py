@@ -113,15 +113,19 @@ def fold(tokens: list[list]) -> list[list]:
     return tokens
 
 
+def _sign(token: list) -> tuple[str, str]:
+    """What makes two tokens the same: tag and place, without the marks for repeated and optional."""
+    return token[0].rstrip("+?"), token[1]
+
+
 def align(wrapper: list[list], page: list[list]) -> list[list]:
     """The wrapper widened until it also matches ``page``: new slots, repetitions and optional tokens (``?``)."""
-    sign = lambda token: (token[0].rstrip("+?"), token[1])
     out: list[list] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [*map(sign, wrapper)], [*map(sign, page)], False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, [*map(_sign, wrapper)], [*map(_sign, page)], False).get_opcodes():
         if kind == "equal":
             for old, new in zip(wrapper[a:b], page[c:d], strict=True):
                 marks = "".join(m for m in "+?" if m in old[0] or m in new[0])
-                out.append([sign(old)[0] + marks, old[1], old[2] if old[2] == new[2] else 0, old[3] + new[3]])
+                out.append([_sign(old)[0] + marks, old[1], old[2] if old[2] == new[2] else 0, old[3] + new[3]])
         else:
             out += [[t[0] if "?" in t[0] else t[0] + "?", *t[1:]] for t in [*wrapper[a:b], *page[c:d]]]
     return out
@@ -140,14 +144,17 @@ def article_place(wrapper: list[list]) -> str:
     return max((p for p, n in within.items() if n >= 0.6 * total), key=lambda p: (p.count("/"), within[p]), default="")
 
 
+def _inside(where: str, place: str) -> bool:
+    return not place or where == place or where.startswith(f"{place}/")
+
+
 def article_text(html: str, place: str | None) -> str:
     """The text of the page's article: what ``place`` encloses, or the page's own best place without it."""
     page = PageReader(html)
-    inside = lambda where: where == place or where.startswith(f"{place}/")
-    if place is None or not any(text.strip() and inside(where) for where, text in page.texts):
+    if place is None or not any(text.strip() and _inside(where, place) for where, text in page.texts):
         place = article_place([*map(list, page.tokens)])
     blocks = (
-        "".join(text for where, text in group if inside(where) or not place)
+        "".join(text for where, text in group if _inside(where, place))
         for ends, group in groupby(page.texts, lambda t: not t[1])
         if not ends
     )
