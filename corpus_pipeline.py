@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.decontamination import find_leaks
+from refinery.llm.decontamination import drop_leaks
 from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.quality_classifier import keep_good, train_quality_model
 from refinery.llm.source_mixing import repeat_documents
@@ -28,15 +28,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id."""
+    """One document of every near-duplicate group, the one with the smallest id.
+
+    Rows that repeat both id and text stay once; documents without an id are only compared by text.
+    """
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of ``benchmark``."""
-    leaked = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    return drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

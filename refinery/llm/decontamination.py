@@ -188,6 +188,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, q: int = 12, share: float = 0.
     return found
 
 
+def drop_leaks(docs: DataFrame, items: DataFrame, q: int = 12, share: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds none of ``items``, by the rule of ``find_leaks``, with all columns."""
+
+    def keep(index: ItemIndex):
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in blocks(batch, "text", 250_000):
+                    kept = np.ones(part.num_rows, bool)
+                    kept[[row for row, *_ in index.leaks(part.column("text"))]] = False
+                    yield part.filter(pa.array(kept))
+
+        return clean
+
+    for index in item_blocks(items, q, share):
+        docs = docs.mapInArrow(keep(index), docs.schema)
+    return docs
+
+
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -100,7 +100,8 @@ def fold(tokens: list[list]) -> list[list]:
         while at < len(tokens):
             group = tokens[at : at + width]
             last = out[-width:]
-            if len(last) == width == len(group) and all(
+            opens = width == 1 or group[0][0][0] != "#"  # a group begins with its tag, not with the text before it
+            if opens and len(last) == width == len(group) and all(
                 a[0].rstrip("+") == b[0].rstrip("+") and a[1] == b[1] for a, b in zip(last, group, strict=True)
             ):
                 for a, b in zip(last, group, strict=True):

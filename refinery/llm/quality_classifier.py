@@ -111,8 +111,8 @@ def _rows(x: Features, chosen: np.ndarray) -> Features:
     return Features(x.column[at], x.value[at], cuts)
 
 
-def fit_machine(x: Features, y: np.ndarray, epochs: int = 6, batch: int = 256, rate: float = 0.02) -> FactorisationMachine:
-    """Logistic loss with both labels weighing the same in total, by AdaGrad steps.
+def fit_machine(x: Features, y: np.ndarray, steps: int = 500, batch: int = 256, rate: float = 0.02) -> FactorisationMachine:
+    """Logistic loss with both labels weighing the same in total, by ``steps`` AdaGrad steps.
 
     A score thus says what the text alone tells, whatever the share of good
     documents. The batches are shuffled by a fixed seed, so fits repeat.
@@ -124,9 +124,11 @@ def fit_machine(x: Features, y: np.ndarray, epochs: int = 6, batch: int = 256, r
         np.zeros(size, np.float32), rng.normal(0, 0.02, (size, FACTORS)).astype(np.float32)
     )
     seen_w, seen_v = np.full(size, 1e-3, np.float32), np.full((size, FACTORS), 1e-3, np.float32)
-    for _ in range(epochs):
+    done = 0
+    while done < steps:
         order = rng.permutation(len(y))
-        for start in range(0, len(y), batch):
+        for start in range(0, len(y), batch)[: steps - done]:
+            done += 1
             chosen = order[start : start + batch]
             part = _rows(x, chosen)
             score, scaled, total = model.sums(part)

@@ -133,9 +133,11 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
         F.array_repeat(F.col("text"), whole),
         F.when(F.col("extra_words") > 0, F.array(part)).otherwise(F.array().cast("array<string>")),
     )
-    joined = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-    out = joined.withColumn("_copy", F.explode(copies))
-    return out.select(*[F.col("_copy").alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    # Packed, so that no column of ``docs`` can clash with the plan's.
+    packed = docs.select("text", F.struct("*").alias("doc"))
+    joined = packed.join(plan, F.col("doc.doc_id").eqNullSafe(F.col("_id")))
+    out = joined.select("doc", F.explode(copies).alias("copy"))
+    return out.select(*[F.col("copy" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

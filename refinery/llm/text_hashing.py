@@ -127,8 +127,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(counts, counts) - position
     for k in range(size):
         here = left > k
-        shifted = np.zeros(n, np.uint64)
-        shifted[: n - k] = hashes[k:] if k else hashes
+        shifted = np.append(hashes[k:], np.zeros(min(k, n), np.uint64))
         value = np.where(here, mix(value * BASE + shifted + np.uint64(k)), value)
         alive &= here | (position == 0)
     value, row = value[alive], rows[alive]

@@ -10,7 +10,6 @@ score that all other shards start from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -108,6 +107,16 @@ class ShardSearch:
         self.found, self.pending = [(row[kept], vec[kept], score[kept])], 0
 
 
+def _one_per_id(ids: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row for each id: the one whose columns in ``others`` sort first."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, *others
+    columns = [c for other in others for c in other.reshape(len(ids), -1).T]
+    order = np.lexsort([*columns[::-1], ids])
+    chosen = order[np.unique(ids[order], return_index=True)[1]]
+    return ids[chosen], *(other[chosen] for other in others)
+
+
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(column.combine_chunks().flatten(), np.int64).reshape(-1, width)
 
@@ -126,8 +135,9 @@ def top_inner_products(
     ``floor(scale * x)``. Rows for which ``is_query`` holds are searched against
     all rows but their own; equal scores rank by ``vec_id``. Null ids or vectors,
     vectors with null or non-finite components and empty vectors take no part,
-    and vectors only meet others of their length. Fewer than ``k`` candidates
-    give fewer rows.
+    and vectors only meet others of their length. Rows that repeat a ``vec_id``
+    count once, with the vector that sorts first. Fewer than ``k`` candidates give
+    fewer rows.
 
     Shards and blocks of queries have a bounded number of rows, and every block
     meets every shard once, in its own task.
@@ -156,31 +166,27 @@ def top_inner_products(
         F.col("v").alias("q"),
     )
 
-    def search(left: Iterator[pa.RecordBatch], right: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored, wanted = pa.Table.from_batches(list(left)), pa.Table.from_batches(list(right))
-        if stored.num_rows and wanted.num_rows:
-            width = len(stored.column("v")[0])
-            ids = np.asarray(stored.column("vec_id"))
-            queries = np.asarray(wanted.column("query_id"))
-            shard = ShardSearch(ids, _matrix(stored.column("v"), width), k)
-            floor = np.asarray(wanted.column("floor"), np.int64)
-            row, vec, score = shard.search(queries, _matrix(wanted.column("q"), width), floor)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(queries[row]), pa.array(vec), pa.array(score)], ["query_id", "vec_id", "score"]
-            )
+    found_schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+
+    def search(stored: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not stored.num_rows or not wanted.num_rows:
+            return found_schema.empty_table()
+        width = len(stored.column("v")[0])
+        ids, data = _one_per_id(np.asarray(stored.column("vec_id")), _matrix(stored.column("v"), width))
+        queries, asked, floor = _one_per_id(
+            np.asarray(wanted.column("query_id")),
+            _matrix(wanted.column("q"), width),
+            np.asarray(wanted.column("floor"), np.int64),
+        )
+        row, vec, score = ShardSearch(ids, data, k).search(queries, asked, floor)
+        return pa.table([queries[row], vec, score], schema=found_schema)
 
     def searched(shard_filter: Column, queries: DataFrame, shard_ids: Column) -> DataFrame:
         spread = queries.withColumn("shard", F.explode(shard_ids))
         keys = ("width", "shard", "block")
 
-        def both(left, right):
-            return pa.Table.from_batches(
-                search(iter(left.to_batches()), iter(right.to_batches())),
-                pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]),
-            )
-
         grouped = data.where(shard_filter).groupBy(*keys).cogroup(spread.groupBy(*keys))
-        return grouped.applyInArrow(both, "query_id long, vec_id long, score long")
+        return grouped.applyInArrow(search, "query_id long, vec_id long, score long")
 
     def best(hits: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
