@@ -1,13 +1,14 @@
 """Session-level helpers: table access and the shared work folder.
 
 Intermediate and output tables go under the folder the cluster names in
-``spark.checkpoint.dir``. That setting is read from the session; when it is
-unset (a local session), a folder under the warehouse directory is used and
-registered as the checkpoint folder, so lineage can still be cut.
+``spark.checkpoint.dir``. Where it is unset, a local session uses a folder under
+its warehouse directory, and a cluster session gets an error: a folder that only
+one machine sees would lose data.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set from the warehouse folder only when unset."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder. A local session without one gets one in its warehouse folder."""
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        conf = f"{base.rstrip('/')}/_checkpoints"
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        conf = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", conf)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(conf)
@@ -37,6 +37,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/refinery/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table into the shared folder and read it back: cuts lineage like a checkpoint, in less space."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder; survives the loss of executors."""
     checkpoint_root(df.sparkSession)
