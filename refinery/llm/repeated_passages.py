@@ -4,11 +4,12 @@ Sorting all suffixes of a corpus takes several times its size on disk. This job
 sorts a sample of them and induces the rest, as induced suffix sorting does with
 its leftmost suffixes. Every window of 100 bytes is assigned to the smallest
 hashed gram inside it, its *anchor*: equal windows have equal anchors at equal
-places, and neighbouring windows mostly share theirs, so there is one anchor for
-some forty bytes. Tuples of anchors are sorted externally, by Spark's spilling
-sort. An anchor whose surroundings all occur earlier settles its windows at
-once; where surroundings differ, as they do at the ends of a repeated passage,
-the windows themselves are compared in a second, much smaller sort.
+places, and neighbouring windows mostly share theirs, so a run of some forty
+windows needs one tuple. Tuples are sorted externally, by Spark's spilling sort.
+A run whose surroundings all occur earlier is settled at once. Where equal
+anchors have different surroundings, as at the ends of a repeated passage, the
+run is cut into shorter ones, which are keyed by the longest string common to
+their windows and sorted again, down to single windows.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.text_hashing import BASE, blocks, gram_hashes, mix, text_bytes
-from refinery.session import cut_lineage, read_table
+from refinery.session import read_table, store_table
 
 GRAM = 24
 PIECE = 1 << 16  # windows looked at together
 NO_ID = 2**63 - 1  # stands for a null id, so such documents come last
+SHORTER_RUNS = (8, 1)  # windows in a run, the second and the third time
+
+# A run is one number, to keep the tuples small: its first window's start in the text,
+# its number of windows (24 bits), and the place of the anchor in the first window (8 bits).
+TUPLE = "id long, run long, key long, around long"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,8 +43,23 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """Runs of windows with a common anchor: rows of ``start, windows, key, surroundings``.
+def pack_runs(start: np.ndarray, windows: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    return (start << 32) | (windows << 8) | lead
+
+
+def unpack_runs(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run >> 32, (run >> 8) & 0xFFFFFF, run & 0xFF
+
+
+def surroundings(spans: np.ndarray, start: np.ndarray, windows: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each run and the anchor's place in them; ``spans`` has the hash of every window."""
+    # The first and the last window cover all bytes of a run.
+    first = mix(spans[start] * BASE + lead.astype(np.uint64))
+    return mix((first + spans[start + windows - 1]) * BASE + windows.astype(np.uint64))
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with a common anchor: ``start, windows, lead, key, around``.
 
     ``start`` is the first window's position in ``data``. Two runs with equal key and
     surroundings have equal windows, one by one; equal windows always have equal keys.
@@ -55,16 +76,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
         for end in offsets[first:last]:
             whole[max(end - low - length + 1, 0) : max(end - low, 0)] = False
         change = np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))
-        starts = np.flatnonzero(change)
-        stops = np.append(starts[1:], len(anchor)) - 1
-        starts, stops = starts[whole[starts]], stops[whole[starts]]
-        at, spans = anchor[starts], gram_hashes(piece, length)
-        # The first and the last window cover all bytes of the run.
-        around = mix(spans[starts] * BASE + (at - starts).astype(np.uint64))
-        around = mix((around + spans[stops]) * BASE + (stops - at + length).astype(np.uint64))
-        columns = starts.astype(np.uint64) + np.uint64(low), (stops - starts + 1).astype(np.uint64), grams[at], around
-        found.append(np.stack(columns))
-    return np.concatenate([np.zeros((4, 0), np.uint64), *found], axis=1).view(np.int64)
+        start = np.flatnonzero(change)
+        windows = np.diff(np.append(start, len(anchor)))
+        start, windows = start[whole[start]], windows[whole[start]]
+        lead = anchor[start] - start
+        around = surroundings(gram_hashes(piece, length), start, windows, lead)
+        found.append((start + low, windows, lead, grams[anchor[start]].view(np.int64), around.view(np.int64)))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *column]) for column in zip(*found, strict=True)) or (np.zeros(0, np.int64),) * 5
 
 
 def _first_of_equals(keys: list[np.ndarray], ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -83,69 +101,83 @@ def _first_of_equals(keys: list[np.ndarray], ids: np.ndarray, starts: np.ndarray
     return first
 
 
-def _earliest(*keys: str):
-    return F.min(F.struct("id", "start")).over(Window.partitionBy(*keys))
-
-
-RUN = "id long, start int, n int, key long, around long, again boolean"
+def tuples(ids: np.ndarray, run: np.ndarray, key: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
+    """Rows for the sort. Runs that repeat within the batch are settled here: their ``around`` is null.
 
+    Common passages thus send one row per batch, and neighbouring settled runs become one.
+    """
+    again = ~_first_of_equals([around, key], ids, run)
+    order = np.lexsort([run, ids])
+    ids, run, key, around, again = (x[order] for x in (ids, run, key, around, again))
+    start, windows, lead = unpack_runs(run)
+    joined = again[1:] & again[:-1] & (ids[1:] == ids[:-1]) & (start[:-1] + windows[:-1] == start[1:])
+    joined &= start[1:] >> 16 == start[:-1] >> 16  # so that the windows stay within 24 bits
+    begins = np.flatnonzero(np.append(True, ~joined)[: len(ids)])
+    windows = np.add.reduceat(windows, begins) if len(begins) else windows
+    ids, start, lead, key, around, again = (x[begins] for x in (ids, start, lead, key, around, again))
+    # Any key will do for settled runs, if they don't all go to one task.
+    key = np.where(again, mix(ids.view(np.uint64) * BASE + start.view(np.uint64)).view(np.int64), key)
+    columns = [pa.array(ids), pa.array(pack_runs(start, windows, lead)), pa.array(key), pa.array(around, mask=again)]
+    return pa.RecordBatch.from_arrays(columns, ["id", "run", "key", "around"])
+
+
+def judge(found: DataFrame) -> DataFrame:
+    """``id, run, key`` of runs that repeat earlier ones (``key`` is null) and of those to be cut further."""
+    place = F.struct("id", "run")
+    same_key = Window.partitionBy("key")
+    return (
+        found.withColumn("first", F.min(place).over(Window.partitionBy("key", "around")))
+        .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
+        .withColumn("again", F.col("around").isNull() | (place > F.col("first")))
+        .where("again or mixed")
+        .select("id", "run", F.when(~F.col("again"), F.col("key")).alias("key"))
+    )
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of windows of ``docs(id, text)`` that need attention: ``id, start, n, key, again``.
 
-    ``again`` runs occurred earlier as a whole. The others share their anchor with
-    different surroundings, and may have windows that occurred earlier.
-    """
+def sampled_runs(docs: DataFrame, length: int) -> DataFrame:
+    """The runs of all windows of ``docs(id, text)``, one for each anchor."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text", 4_000_000):
                 data, offsets = text_bytes(part.column("text"))
-                start, n, key, around = anchors(data, offsets, length)
+                start, windows, lead, key, around = anchors(data, offsets, length)
                 row = np.searchsorted(offsets, start, "right") - 1
-                ids, start = np.asarray(part.column("id"))[row], start - offsets[row]
-                # What repeats within the block is settled here, so common passages send one row per block.
-                again = ~_first_of_equals([around, key], ids, start)
-                key = np.where(again, mix(ids.view(np.uint64) * BASE + start.view(np.uint64)).view(np.int64), key)
-                columns = ids, start.astype(np.int32), n.astype(np.int32), key, around, again
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [f.split()[0] for f in RUN.split(", ")])
+                yield tuples(np.asarray(part.column("id"))[row], pack_runs(start - offsets[row], windows, lead), key, around)
 
-    same_key = Window.partitionBy("key")
-    judged = (
-        docs.mapInArrow(sample, RUN)
-        .withColumn("first", _earliest("key", "around"))
-        .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
-        .withColumn("again", F.col("again") | (F.struct("id", "start") > F.col("first")))
-    )
-    return judged.where("again or mixed").select("id", "start", "n", "key", "again")
+    return docs.mapInArrow(sample, TUPLE)
 
 
-def repeated_windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``id, start, n = 1`` of each window of the unsettled ``runs`` that occurred earlier."""
+def shorter_runs(docs: DataFrame, runs: DataFrame, length: int, width: int) -> DataFrame:
+    """The unsettled ``runs`` cut into runs of at most ``width`` windows, at places that depend on the anchor only."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text", 1_000_000):
                 data, offsets = text_bytes(part.column("text"))
-                runs = part.column("runs")
-                flat = runs.flatten()
-                row = np.repeat(np.arange(len(runs)), np.asarray(runs.value_lengths()))
-                start, n, key = (np.asarray(flat.field(c)).astype(np.int64) for c in ("start", "n", "key"))
+                listed = part.column("runs")
+                flat = listed.flatten()
+                row = np.repeat(np.arange(len(listed)), np.asarray(listed.value_lengths()))
+                start, n, lead = unpack_runs(np.asarray(flat.field("run")))
+                # One entry for each window, then one for each shorter run.
                 inside = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-                row, start, key = np.repeat(row, n), np.repeat(start, n) + inside, np.repeat(key, n)
-                content = mix(gram_hashes(data, length))[offsets[row] + start].view(np.int64)
+                of, lead = np.repeat(np.arange(len(n)), n), np.repeat(lead, n) - inside
+                turn = lead // width
+                begins = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (turn[1:] != turn[:-1]))[: len(of)])
+                of, lead, turn = of[begins], lead[begins], turn[begins]
+                windows = np.diff(np.append(begins, len(inside)))
+                row, start = row[of], start[of] + inside[begins]
+                at = offsets[row] + start
+                common = gram_hashes(data, length - width + 1)[at + lead - turn * width]
+                key = mix(common * BASE + np.asarray(flat.field("key")).view(np.uint64)[of] + turn.astype(np.uint64))
+                around = surroundings(gram_hashes(data, length), at, windows, lead)
                 ids = np.asarray(part.column("id"))[row]
-                again = ~_first_of_equals([content, key], ids, start)
-                key = np.where(again, mix(ids.view(np.uint64) * BASE + start.view(np.uint64)).view(np.int64), key)
-                columns = ids, start.astype(np.int32), key, content, again
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "start", "key", "content", "again"])
+                yield tuples(ids, pack_runs(start, windows, lead), key.view(np.int64), around.view(np.int64))
 
-    listed = runs.where("not again").groupBy(F.col("id").alias("_id"))
-    listed = listed.agg(F.collect_list(F.struct("start", "n", "key")).alias("runs"))
+    listed = runs.where("key is not null").groupBy(F.col("id").alias("_id"))
+    listed = listed.agg(F.collect_list(F.struct("run", "key")).alias("runs"))
     joined = docs.join(listed, F.col("id") == F.col("_id"), "left").where("runs is not null").select("id", "text", "runs")
-    found = joined.mapInArrow(windows, "id long, start int, key long, content long, again boolean")
-    later = F.col("again") | (F.struct("id", "start") > F.col("first"))
-    return found.withColumn("first", _earliest("key", "content")).where(later).select("id", "start", F.lit(1).alias("n"))
+    return joined.mapInArrow(cut, TUPLE)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -159,20 +191,23 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     are judged as one document. Null texts count as empty.
     """
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
-    runs = cut_lineage(repeated_runs(source, length))
-    spans = runs.where("again").select("id", "start", "n").unionByName(repeated_windows(source, runs, length))
-    listed = spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    runs = store_table(judge(sampled_runs(source, length)), "repeated-runs")
+    settled = runs.where("key is null")
+    for width in SHORTER_RUNS:
+        runs = judge(shorter_runs(source, runs, length, width))
+        settled = settled.unionByName(runs.where("key is null"))
+    listed = settled.groupBy(F.col("id").alias("_id")).agg(F.collect_list("run").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text", 4_000_000):
                 data, offsets = text_bytes(part.column("text"))
                 spans = part.column("spans").fill_null([])
-                flat = spans.flatten()
                 row = np.repeat(np.arange(len(spans)), np.asarray(spans.value_lengths()))
-                start = offsets[row] + np.asarray(flat.field("start"))
+                start, windows, _ = unpack_runs(np.asarray(spans.flatten(), np.int64))
+                start = start + offsets[row]
                 depth = np.bincount(start, minlength=len(data) + 1)
-                depth -= np.bincount(start + np.asarray(flat.field("n")) + length - 1, minlength=len(data) + 1)
+                depth -= np.bincount(start + windows + length - 1, minlength=len(data) + 1)
                 gone = np.cumsum(depth)[:-1] > 0
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
