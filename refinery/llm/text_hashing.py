@@ -19,8 +19,8 @@ BASE = np.uint64(0x9E3779B97F4A7C13)  # 3 modulo 8: its powers repeat as late as
 SHINGLE_BITS = 42  # leaves 22 bits for the row within a block
 WORD_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(WORD_SPACES)] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[list(WORD_SPACES)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -85,7 +85,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(data):
         empty = np.zeros(0, np.int64)
         return empty, empty, empty
-    solid = ~_IS_SPACE[data]
+    solid = ~IS_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins = solid.copy()

@@ -11,20 +11,48 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.text_hashing import WORD_SPACES, blocks, text_bytes, word_spans
+from refinery.llm.text_hashing import IS_SPACE, blocks, text_bytes, word_spans
 from refinery.session import read_table, work_dir
 
 CACHED_WORDS = 800_000
+TOGETHER = 500  # words in one call to the tokenizer
 _LOADED: dict[str, WordEncoder] = {}
 
+_UPPER, _LETTER, _CLOSING = (np.zeros(256, bool) for _ in range(3))
+_UPPER[65:91] = True
+_LETTER[65:91] = _LETTER[97:123] = True
+_CLOSING[list(b".,;:!?")] = True
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of all texts with their row, in lower case where that is plain ASCII.
+
+    Closing marks after a letter are pieces of their own: both parts encode
+    separately, and far fewer different pieces are left.
+    """
+    starts, ends, rows = word_spans(data, offsets)
+    if not len(starts):
+        return pa.array([], pa.large_string()), rows
+    plain = data < 128
+    plain[1:] &= ~((data[1:] == ord("|")) & (data[:-1] == ord("<")))  # special tokens keep their case
+    plain = np.logical_and.reduceat(plain, np.stack([starts, ends], 1).ravel()[: 2 * len(starts) - (ends[-1] == len(data))])[::2]
+    last = np.maximum.accumulate(np.where(_CLOSING[data], 0, np.arange(len(data))))[ends - 1]
+    split = (last >= starts) & (last < ends - 1) & _LETTER[data[last]]
+    lengths = np.insert(np.where(split, last + 1 - starts, ends - starts), np.flatnonzero(split) + 1, (ends - 1 - last)[split])
+    letters = data[~IS_SPACE[data]]
+    letters = letters + (_UPPER[letters] & np.repeat(plain, ends - starts)) * np.uint8(32)
+    cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    pieces = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(cuts), pa.py_buffer(letters))
+    return pieces, np.repeat(rows, 1 + split)
+
 
 class WordEncoder:
     """Encodes blocks of texts, calling the tokenizer once for each word it hasn't met.
@@ -39,38 +67,43 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        """A word's key and the closing marks after its last letter; both encode on their own."""
-        if word.isascii() and "<|" not in word:
-            word = word.lower()
-        core = word.rstrip(".,;:!?")
-        return (core, word[len(core) :]) if core and core[-1].isalpha() else (word, "")
-
-    def word_ids(self, words: list[str]) -> list[list[int]]:
-        parts = [self._parts(w) for w in words]
-        new = list({p for pair in parts for p in pair if p not in self.known})
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words, as bytes of 32-bit integers."""
+        simple, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        # Words of letters only have one end mark each, so many can be encoded as one text.
+        groups = [simple[i : i + TOGETHER] for i in range(0, len(simple), TOGETHER)]
+        coded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, coded, strict=True):
+            ids = np.array(found.ids, np.int32)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.known.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            else:
+                other += group
+        coded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((word, array("i", found.ids).tobytes()) for word, found in zip(other, coded, strict=True))
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list({p for pair in parts for p in pair})
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (x.ids for x in coded), strict=True))
-        known = self.known
-        return [known[core] + known[tail] if tail else known[core] for core, tail in parts]
+            new = words
+        self._learn(new)
+        return [*map(self.known.__getitem__, words)]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text with ``end_id`` appended; a null text gives ``end_id`` alone."""
-        data, offsets = text_bytes(texts)
-        starts, ends, rows = word_spans(data, offsets)
-        lengths = ends - starts
-        cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        letters = data[~np.isin(data, WORD_SPACES)]
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(letters))
-        coded = words.dictionary_encode()
+        pieces, rows = word_pieces(*text_bytes(texts))
+        coded = pieces.dictionary_encode()
         ids = self.word_ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         # Every text ends with one more "word", the end id, after its last real one.
         code = np.insert(
             np.asarray(coded.indices, np.int64), np.searchsorted(rows, np.arange(len(texts)), "right"), len(ids)
@@ -96,7 +129,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text", 6_000_000):
+            for part in blocks(batch, "text", 4_000_000):
                 ids = _encoder(vocabulary).encode(part.column("text"), end_id)
                 sizes = pa.array(np.diff(np.asarray(ids.offsets)), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, ids], ["doc_id", "n_tokens", "ids"])
