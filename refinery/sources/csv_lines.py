@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field: a double-quoted value (doubled quotes inside) or anything up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and one field: a double-quoted value (doubled quotes inside) or anything up to the
+# next comma. Possessive repetition keeps the matcher's stack flat on long quoted values.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Tokens a tolerant reader takes as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "<NA>", "#N/A"]
@@ -24,7 +25,7 @@ NULL_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "<N
 
 def split_fields(line: Column) -> Column:
     """Array of raw fields of one CSV line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

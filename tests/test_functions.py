@@ -74,3 +74,10 @@ def test_csv_field_split_respects_quotes(spark):
     assert rows[0] == ["1", "Doe, Jane", 'say "hi"', "", "x"]
     assert rows[1] == ["a", "b"]
     assert rows[2] == [""]
+
+
+def test_split_fields_of_hard_lines(spark):
+    long, doubled = "x" * 100_000, 'y""' * 5_000
+    lines = [",b,c", ",,", '"",b', f'"{long}",z', f'1,"{doubled}",z', '"open,b']
+    rows = one_col(spark, lines, lambda c: F.transform(split_fields(c), unquote))
+    assert rows == [["", "b", "c"], ["", "", ""], ["", "b"], [long, "z"], ["1", 'y"' * 5_000, "z"], ['"open', "b"]]
