@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,40 +40,15 @@ def _ranged(df: DataFrame, order: Sequence, partitions: int | None) -> DataFrame
     ).drop("_mid")
 
 
-LOCAL_LIMIT = 100_000
-
-
 def sequential_ids(
-    df: DataFrame,
-    order: Sequence,
-    name: str,
-    id_type: str = "bigint",
-    partitions: int | None = None,
-    local_limit: int = LOCAL_LIMIT,
+    df: DataFrame, order: Sequence, name: str, id_type: str = "bigint", partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1..N in the total order ``order`` (columns or sort expressions).
 
     ``order`` should be a total order; rows equal in it get distinct but
     interchangeable ids. Runs one job to store the ranged rows.
-
-    Inputs of at most ``local_limit`` rows (checked with a bounded count) are
-    numbered by one ordered window instead: a single task over a proven-small
-    input is cheaper than sampling, storing and offsetting ranges. The input is
-    persisted for the check; a small input stays persisted for its numbering, a
-    large one is released once its ranged rows are stored.
     """
-    kept = None
-    if local_limit and partitions is None:
-        # The size check, the range sampling and the stored ranges all read the
-        # input; keeping it (memory, then disk) computes the upstream once.
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if kept.limit(local_limit + 1).count() <= local_limit:
-            w = Window.orderBy(*_sort_cols(order))
-            return kept.withColumn(name, F.row_number().over(w).cast(id_type))
-        df = kept
     ranged = _ranged(df, order, partitions)
-    if kept is not None:
-        kept.unpersist()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -1,15 +1,14 @@
-"""Top-k operators: exact per-group rankings and an approximate heavy-hitter count.
+"""Exact per-group rankings.
 
-Exact per-group top-k uses ``row_number`` with a ``<= k`` filter, which Spark
+Per-group top-k uses ``row_number`` with a ``<= k`` filter, which Spark
 plans as a window group limit: each partition keeps at most k rows per group
 before the shuffle, so a hot group never reaches a task whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,46 +17,3 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence, k: in
     """Rows ranked 1..k within each group under a total ``order``; adds ``rank``."""
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def _prune(summary: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries pruning: subtract the (counters+1)-th largest count, keep what stays positive."""
-    if len(summary) <= counters:
-        return summary
-    summary = summary.sort_values(ascending=False)
-    cut = summary.iloc[counters]
-    summary = summary.iloc[:counters] - cut
-    return summary[summary > 0]
-
-
-def _summaries(counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Each Arrow batch is counted and merged into the running summary, which
-        # is pruned back to ``counters`` entries, so memory follows the batch
-        # size and the summary, not the partition.
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            items = b["item"].dropna()
-            if items.empty:
-                continue
-            summary = _prune(summary.add(items.value_counts(), fill_value=0).astype("int64"), counters)
-        if summary.empty:
-            return
-        yield pd.DataFrame({"item": summary.index.astype(str), "n": summary.to_numpy().astype("int64")})
-
-    return run
-
-
-def approx_top_counts(df: DataFrame, item: str, counters: int = 2000) -> DataFrame:
-    """Approximate counts of the most frequent values of ``item``.
-
-    Each partition is summarised by at most ``counters`` (value, count) pairs
-    (a mergeable Misra-Gries summary, folded batch by batch), and the
-    summaries are summed. Estimates
-    never exceed the exact count and fall short of it by at most W/(counters+1),
-    W being the number of non-null values, so the shuffle stays at
-    ``counters`` rows per partition however large the vocabulary.
-    """
-    items = df.select(F.col(item).cast("string").alias("item"))
-    summaries = items.mapInPandas(_summaries(counters), "item string, n bigint")
-    return summaries.groupBy("item").agg(F.sum("n").cast("bigint").alias("n")).withColumnRenamed("item", item)

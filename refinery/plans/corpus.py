@@ -22,7 +22,7 @@ from refinery.functions.patterns import (
     WORD,
 )
 from refinery.functions.text import normalize_line_ends, strip_ws
-from refinery.operators.topk import approx_top_counts, top_k_per_group
+from refinery.operators.topk import top_k_per_group
 from refinery.session import read_table, work_dir
 
 log = logging.getLogger(__name__)
@@ -158,11 +158,15 @@ def top_words_overall(lyrics: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word").asc())).cast("int").alias("rank"), "word", "n")
 
 
-def approx_top_words(lyrics: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """Approximate top-k words with bounded shuffle; see :func:`approx_top_counts`."""
+def approx_top_words(lyrics: DataFrame, k: int = 20, counters: int = 10_000) -> DataFrame:
+    """Approximate top-k words from frequency sketches of ``counters`` items, one for each task.
+
+    Estimates are within 3.5 / ``counters`` of all word occurrences.
+    """
     words = lyrics.select(F.explode(words_of(F.col("lyrics"))).alias("item"))
-    est = approx_top_counts(words, "item", counters)
-    top = est.orderBy(F.col("n").desc(), F.col("item").asc()).limit(k)
+    found = words.agg(F.expr(f"approx_top_k(item, {counters}, {counters})").alias("top"))
+    top = found.select(F.inline("top")).select("item", F.col("count").alias("n"))
+    top = top.orderBy(F.col("n").desc(), F.col("item").asc()).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("item").asc())).cast("int").alias("rank"),
         F.col("item").alias("word"),
@@ -318,12 +322,24 @@ def run_apply_rewrite_rules(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("artist", "doc_key", apply_rewrite_rules(F.col("text")).alias("text"))
 
 
-def run_validate_song_sheets(spark: SparkSession, root: str) -> DataFrame:
-    return _validated(spark, root)
+def route_documents(validated: DataFrame, out_dir: str) -> DataFrame:
+    """Write ok and ko documents to folders of their own, replacing earlier verdicts, and log how many there are."""
+    validated.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    stored = validated.sparkSession.read.schema(validated.schema).parquet(out_dir).select(*validated.columns)
+    for r in stored.groupBy("status").count().collect():
+        log.info("%s documents: %s", r["status"], r["count"])
+    return stored
+
+
+def run_validate_song_sheets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return route_documents(_validated(spark, root), out_dir or work_dir(spark, "validated_song_sheets"))
 
 
-def run_strip_chords(spark: SparkSession, root: str) -> DataFrame:
-    return _lyrics(spark, root)
+def run_strip_chords(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lyrics in a folder of their own, so that a rerun never strips its own output."""
+    out_dir = out_dir or work_dir(spark, "song_lyrics")
+    _lyrics(spark, root).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def run_song_tokens(spark: SparkSession, root: str) -> DataFrame:

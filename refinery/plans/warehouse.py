@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from refinery.operators.quality import (
     key_group_violations,
     orphan_count,
 )
-from refinery.session import read_table, work_dir
+from refinery.session import read_table, store_table, work_dir
 
 SUBJECT = "Teodor Valmarez"
 
@@ -211,17 +210,16 @@ class Star:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return store_table(df, "star")
 
 
 class LazyStar(Star):
     """A star whose tables are built on first use, each once, and kept.
 
-    Each table is persisted (memory, spilling to disk) when first used, so the
-    many small aggregates of an audit read it instead of re-deriving the
-    dimensions from raw text, and a report that needs two tables does not pay
-    for all six. Ids are deterministic (see :func:`sequential_ids`), so a lost
-    block is recomputed to the same rows.
+    Each table is stored in the shared work folder when first used, so the many
+    small aggregates of an audit read it instead of re-deriving the dimensions
+    from raw text, and a report that needs two tables does not pay for all six.
+    No cached table stays behind.
     """
 
     def __init__(self, results: DataFrame, winners: DataFrame, subject: str = SUBJECT):
@@ -637,10 +635,10 @@ def build_and_store_star(
     stored = Star(*[spark.read.parquet(f"{out_dir}/{n}") for n in _TABLE_NAMES])
     for name, df in stored.tables().items():
         df.createOrReplaceTempView(name)
-    audit = audit_report(stored, expected_results(results, subject))
-    rows = audit.collect()
-    enforce(rows, "star audit")
-    return spark.createDataFrame(rows, audit.schema)
+    audit_report(stored, expected_results(results, subject)).write.mode("overwrite").parquet(f"{out_dir}/audit_report")
+    audit = spark.read.parquet(f"{out_dir}/audit_report")
+    enforce(audit.collect(), "star audit")
+    return audit
 
 
 def incremental_load(

@@ -107,10 +107,23 @@ def test_approx_top_words_within_bound(spark):
     filler = ["q" + a + b for a in letters for b in letters]
     words = " ".join(["alfa"] * 50 + ["beta"] * 30 + filler)
     df = spark.createDataFrame([("x", f"d{i}", words) for i in range(4)], "artist string, doc_key string, lyrics string")
-    got = {r["word"]: r["n"] for r in corpus.approx_top_words(df, 2, counters=50).collect()}
     total = 4 * (80 + 400)
-    assert set(got) == {"alfa", "beta"}
-    assert abs(got["alfa"] - 200) <= total / 51 and got["alfa"] <= 200
+    for counters, error in ((10_000, 0.001), (200, 3.5 / 200)):
+        got = {r["word"]: r["n"] for r in corpus.approx_top_words(df, 2, counters=counters).collect()}
+        assert set(got) == {"alfa", "beta"}
+        assert abs(got["alfa"] - 200) <= error * total
+        assert abs(got["beta"] - 120) <= error * total
+
+
+def test_verdicts_are_stored_by_status(spark, scratch_dir):
+    schema = "artist string, doc_key string, status string, text string"
+    first = spark.createDataFrame([("a", "1", "ok", "Am\nx"), ("a", "2", "ko", "x"), ("b", "3", "ko", None)], schema)
+    corpus.route_documents(first, f"{scratch_dir}/routed")
+    second = first.where("doc_key < 3")
+    stored = corpus.route_documents(second, f"{scratch_dir}/routed")
+    assert sorted(map(tuple, stored.collect())) == [("a", "1", "ok", "Am\nx"), ("a", "2", "ko", "x")]
+    assert spark.read.parquet(f"{scratch_dir}/routed/status=ok").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/routed/status=ko").count() == 1
 
 
 def test_chord_usage(spark):

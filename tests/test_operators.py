@@ -164,15 +164,17 @@ def test_near_duplicates_list_every_pair_of_a_copied_text(spark):
         assert abs(v - expected[k]) < 1e-9
 
 
-def test_sequential_ids_checked_paths_agree(spark):
-    """Above and below the size limit, the numbering is the same total order."""
+def test_sequential_ids_leave_no_cached_table(spark):
+    """The numbering follows the total order however many ranges there are, and nothing stays cached."""
     rng = random.Random(8)
     rows = [(rng.randint(0, 30), f"s{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "k int, s string").repartition(5)
     expected = {s: i + 1 for i, (_, s) in enumerate(sorted(rows))}
-    for limit in (10, 1000):
-        got = sequential_ids(df, ["k", "s"], "id", local_limit=limit).collect()
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    for partitions in (None, 1, 7):
+        got = sequential_ids(df, ["k", "s"], "id", partitions=partitions).collect()
         assert {r["s"]: r["id"] for r in got} == expected
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
 
 
 def test_components_join_through_a_node_with_two_keys(spark):
