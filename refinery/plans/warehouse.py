@@ -155,8 +155,8 @@ def dim_season(results: DataFrame, winners: DataFrame) -> DataFrame:
     return sequential_ids(years, ["year"], "season_id", "int").select("season_id", "year")
 
 
-def dim_race(winners: DataFrame) -> DataFrame:
-    """One row per (year, date, circuit); its name and continent come from the smallest grand prix."""
+def races_in_order(winners: DataFrame) -> DataFrame:
+    """One row per (year, date, circuit) with its place in the year; name and continent come from the smallest grand prix."""
     keyed = winners.where(F.col("year").isNotNull() & F.col("date").isNotNull() & F.col("circuit").isNotNull())
     pick = F.min(
         F.struct(
@@ -168,10 +168,14 @@ def dim_race(winners: DataFrame) -> DataFrame:
     )
     races = keyed.groupBy("year", "date", "circuit").agg(pick.alias("p"))
     races = races.select("year", "date", "circuit", F.col("p.gp").alias("grand_prix"), F.col("p.ct").alias("continent"))
-    races = races.withColumn(
+    return races.withColumn(
         "race_number", F.row_number().over(Window.partitionBy("year").orderBy("date", "circuit")).cast("int")
     )
-    races = sequential_ids(races, ["year", "date", "circuit"], "race_id", "int")
+
+
+def dim_race(winners: DataFrame) -> DataFrame:
+    """The races of all years, numbered by year, date and circuit."""
+    races = sequential_ids(races_in_order(winners), ["year", "date", "circuit"], "race_id", "int")
     return races.select("race_id", "year", "race_number", "grand_prix", "date", "circuit", "continent")
 
 
@@ -617,12 +621,51 @@ def stage_sources(spark: SparkSession, raw_results: DataFrame, raw_winners: Data
     return spark.createDataFrame(rows, report.schema)
 
 
+# Columns of the stored tables. Races and facts lie in one folder per year.
+STAR_COLUMNS = {
+    "dim_season": "season_id int, year int",
+    "dim_race": "race_id int, year int, race_number int, grand_prix string, date date, circuit string, continent string",
+    "dim_driver": "driver_id int, driver_name string",
+    "dim_team": "team_id int, team_name string",
+    "fact_winners": "fact_id bigint, race_id int, season_id int, driver_id int, team_id int, laps int, time string",
+    "fact_results": "fact_id bigint, race_id int, season_id int, driver_id int, team_id int, "
+    "race_number int, grid_position int, race_position int, did_finish int, event string",
+}
+
+
+def write_star(star: Star, out_dir: str) -> None:
+    """Replace the six stored tables; sorting by year and id spreads a big year over several files."""
+    for name, df in star.tables().items():
+        writer = df.write
+        if name in ("dim_race", "fact_winners", "fact_results"):
+            if "year" not in df.columns:
+                df = df.join(star.dim_season, "season_id")
+            writer = df.repartitionByRange("year", "race_id").write.partitionBy("year")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out_dir}/{name}")
+
+
+def stored_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
+    """One table of a stored star; facts come with their ``year``. Stays readable when it has no rows."""
+    columns = STAR_COLUMNS[name]
+    if name.startswith("fact_"):
+        columns += ", year int"
+    df = spark.read.schema(columns).parquet(f"{star_dir}/{name}")
+    df = df.select(*[c.split()[0] for c in columns.split(", ")])
+    return df.where(F.col("fact_id").isNotNull()) if name.startswith("fact_") else df
+
+
+def stored_star(spark: SparkSession, star_dir: str) -> Star:
+    """The six tables of a star stored under ``star_dir``."""
+    tables = {name: stored_table(spark, star_dir, name) for name in STAR_COLUMNS}
+    return Star(**{name: df.drop("year") if name.startswith("fact_") else df for name, df in tables.items()})
+
+
 def build_and_store_star(
     spark: SparkSession, results: DataFrame, winners: DataFrame, out_dir: str, subject: str = SUBJECT
 ) -> DataFrame:
     """Build the star, check constraints, replace the six tables, then audit what was written.
 
-    The tables checked are the tables written: each is persisted when first
+    The tables checked are the tables written: each is stored when first
     built, so the writes reuse it instead of deriving it again. The audit reads
     the written tables back, so it checks what is stored. Its result is a fixed
     list of about twenty named checks, returned as rows.
@@ -630,9 +673,8 @@ def build_and_store_star(
     lazy = build_star(results, winners, subject)
     constraints = check_rows(constraint_report(lazy))
     enforce(constraints, "star constraints")
-    for name, df in lazy.tables().items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    stored = Star(*[spark.read.parquet(f"{out_dir}/{n}") for n in _TABLE_NAMES])
+    write_star(lazy, out_dir)
+    stored = stored_star(spark, out_dir)
     for name, df in stored.tables().items():
         df.createOrReplaceTempView(name)
     audit_report(stored, expected_results(results, subject)).write.mode("overwrite").parquet(f"{out_dir}/audit_report")
@@ -641,69 +683,6 @@ def build_and_store_star(
     return audit
 
 
-def incremental_load(
-    spark: SparkSession, star_dir: str, results_batch: DataFrame, winners_batch: DataFrame, subject: str = SUBJECT
-) -> dict[str, int]:
-    """Add a cleaned batch to a stored star: only new members and facts, ids continued.
-
-    New dimension members are found with anti joins against the stored
-    dimensions and numbered after the current maximum id. New facts are those
-    not already present on their natural columns. Facts are appended under a
-    ``year=`` partition folder, so a later query on some years prunes the rest.
-    Returns the number of rows added per table.
-    """
-    added: dict[str, int] = {}
-    def stored(name):
-        return spark.read.parquet(f"{star_dir}/{name}")
-
-    def append_members(name, fresh, key, id_col, order):
-        cur = stored(name)
-        new = fresh.join(cur.select(*key), key, "left_anti")
-        base = cur.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-        numbered = sequential_ids(new, order, "_seq")
-        numbered = numbered.withColumn(id_col, (F.col("_seq") + F.lit(base)).cast("int")).drop("_seq")
-        numbered = numbered.select(*cur.columns).cache()
-        added[name] = numbered.count()
-        numbered.write.mode("append").parquet(f"{star_dir}/{name}")
-        numbered.unpersist()
-
-    batch_star = build_star(results_batch, winners_batch, subject)
-    append_members("dim_season", batch_star.dim_season.select("year"), ["year"], "season_id", ["year"])
-    append_members("dim_driver", batch_star.dim_driver.select("driver_name"), ["driver_name"], "driver_id", ["driver_name"])
-    append_members("dim_team", batch_star.dim_team.select("team_name"), ["team_name"], "team_id", ["team_name"])
-    # Races keep their natural key; a new race's round is its rank in the batch year.
-    append_members(
-        "dim_race",
-        batch_star.dim_race.drop("race_id"),
-        ["year", "date", "circuit"],
-        "race_id",
-        ["year", "date", "circuit"],
-    )
-    dims = {n: stored(n) for n in ("dim_season", "dim_race", "dim_driver", "dim_team")}
-    for name, fresh in (
-        ("fact_winners", fact_winners(winners_batch, dims["dim_race"], dims["dim_season"], dims["dim_driver"], dims["dim_team"])),
-        ("fact_results", fact_results(results_batch, dims["dim_race"], dims["dim_season"], dims["dim_driver"], dims["dim_team"], subject)),
-    ):
-        cur = stored(name)
-        natural = [c for c in cur.columns if c != "fact_id"]
-        have = cur.select(*[F.col(c).alias(f"_s_{c}") for c in natural])
-        # Measures may be null, so a stored fact matches on null-safe equality.
-        same = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in natural]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        new = fresh.drop("fact_id").join(have, cond, "left_anti")
-        base = cur.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
-        new = sequential_ids(new, natural, "_seq")
-        new = new.withColumn("fact_id", F.col("_seq") + F.lit(base)).drop("_seq")
-        new = new.join(dims["dim_season"], "season_id").select(*cur.columns, "year").cache()
-        added[name] = new.count()
-        new.write.mode("append").partitionBy("year").parquet(f"{star_dir}/{name}_by_year")
-        new.drop("year").write.mode("append").parquet(f"{star_dir}/{name}")
-        new.unpersist()
-    return added
-
-
 # ---------------------------------------------------------------- table entry points
 
 
@@ -781,41 +760,6 @@ def run_star_constraint_report(spark: SparkSession, root: str, subject: str = SU
     return constraint_report(star_from_tables(spark, root, subject))
 
 
-def store_star(spark: SparkSession, results: DataFrame, winners: DataFrame, out_dir: str, subject: str = SUBJECT) -> Star:
-    """Write the six star tables of cleaned inputs as plain Parquet tables and return them as stored."""
-    star = build_star(results, winners, subject)
-    for name, df in star.tables().items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return stored_star(spark, out_dir)
-
-
-def stored_star(spark: SparkSession, star_dir: str) -> Star:
-    """The six tables of a star stored under ``star_dir``."""
-    return Star(*[spark.read.parquet(f"{star_dir}/{n}") for n in _TABLE_NAMES])
-
-
-_TABLE_NAMES = ("dim_season", "dim_race", "dim_driver", "dim_team", "fact_winners", "fact_results")
-
-
-def load_then_increment(
-    spark: SparkSession,
-    star_dir: str,
-    results: DataFrame,
-    winners: DataFrame,
-    results_batch: DataFrame,
-    winners_batch: DataFrame,
-    subject: str = SUBJECT,
-) -> DataFrame:
-    """Store the star of a first load, add a later batch to it, and return the stored table counts.
-
-    All four inputs are cleaned tables. When the batch holds whole seasons that
-    follow the first load's, the counts equal those of one build over both.
-    """
-    store_star(spark, results, winners, star_dir, subject)
-    incremental_load(spark, star_dir, results_batch, winners_batch, subject)
-    return table_counts(stored_star(spark, star_dir))
-
-
 def run_top_winners(spark: SparkSession, root: str, k: int = 10, subject: str = SUBJECT) -> DataFrame:
     return top_winners(star_from_tables(spark, root, subject), k)
 

@@ -106,40 +106,3 @@ def test_gates_fail_without_writing(spark, scratch_dir):
 def test_clean_winner_dates(spark):
     w = W.clean_winners(spark.createDataFrame(WINNERS, WINNER_COLS)).collect()
     assert [r["date"] for r in w] == [dt.date(2020, 3, 1), dt.date(2020, 4, 1), dt.date(2020, 4, 1), dt.date(2021, 3, 1), None]
-
-
-def _sorted_rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_increment_equals_full_build(spark, small, scratch_dir):
-    """A first load of the earlier seasons plus the last season as a batch gives the full star."""
-    results, winners = W.load_clean(spark, small)
-    last = results.select("year").unionByName(winners.select("year")).agg(F.max("year")).first()[0]
-    early = F.col("year") < F.lit(last)
-    late = ~early | F.col("year").isNull()
-    counts = W.load_then_increment(
-        spark, scratch_dir, results.where(early), winners.where(early), results.where(late), winners.where(late)
-    ).first()
-    full = W.build_star(results, winners)
-    assert counts.asDict() == W.table_counts(full).first().asDict()
-    stored = W.stored_star(spark, scratch_dir)
-    for name, id_col in (("dim_season", "season_id"), ("dim_race", "race_id"), ("dim_driver", "driver_id"),
-                         ("dim_team", "team_id"), ("fact_winners", "fact_id"), ("fact_results", "fact_id")):
-        ids = sorted(r[0] for r in stored.tables()[name].select(id_col).collect())
-        assert ids == list(range(1, len(ids) + 1)), name
-    assert all(r["violations"] == 0 for r in W.orphan_report(stored).collect())
-    # Natural content of every table equals the full build, ids aside.
-    assert _sorted_rows(stored.dim_season.select("year")) == _sorted_rows(full.dim_season.select("year"))
-    assert _sorted_rows(stored.dim_driver.select("driver_name")) == _sorted_rows(full.dim_driver.select("driver_name"))
-    assert _sorted_rows(stored.dim_team.select("team_name")) == _sorted_rows(full.dim_team.select("team_name"))
-    race_cols = ["year", "race_number", "grand_prix", "date", "circuit", "continent"]
-    assert _sorted_rows(stored.dim_race.select(*race_cols)) == _sorted_rows(full.dim_race.select(*race_cols))
-
-
-def test_increment_adds_nothing_twice(spark, scratch_dir):
-    results = W.clean_results(spark.createDataFrame(RESULTS, RESULT_COLS))
-    winners = W.clean_winners(spark.createDataFrame(WINNERS, WINNER_COLS))
-    W.store_star(spark, results, winners, scratch_dir, "Sub")
-    added = W.incremental_load(spark, scratch_dir, results, winners, "Sub")
-    assert set(added.values()) == {0}
