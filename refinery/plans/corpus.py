@@ -190,9 +190,12 @@ def stage_counts(raw: DataFrame, cleaned: DataFrame, validated: DataFrame) -> Da
 
 
 def chord_usage(validated: DataFrame, chord_names: DataFrame) -> DataFrame:
-    """Chord tokens of ok sheets counted by root, with the root's solfège name."""
-    ok = validated.where(F.col("status") == "ok")
-    toks = ok.select("artist", "doc_key", F.explode(F.regexp_extract_all("text", F.lit(CHORD), 0)).alias("tok"))
+    """Chord tokens of ok sheets counted by root, with the root's solfège name.
+
+    As in :func:`lyrics_of`, a generator selects the ok documents, so the text is cleaned once.
+    """
+    found = F.when(F.col("status") == "ok", F.regexp_extract_all("text", F.lit(CHORD), 0))
+    toks = validated.select("artist", "doc_key", F.explode(found).alias("tok"))
     roots = toks.select("artist", "doc_key", F.regexp_extract("tok", CHORD_ROOT, 0).alias("root"))
     per_doc = roots.groupBy("root", "artist", "doc_key").agg(F.count(F.lit(1)).alias("n"))
     usage = per_doc.groupBy("root").agg(F.sum("n").cast("bigint").alias("uses"), F.count(F.lit(1)).alias("documents"))

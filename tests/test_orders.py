@@ -119,3 +119,10 @@ def test_status_by_month(spark):
         ("Pending", dt.date(2024, 2, 1)): (1, None, None),
         ("Shipped", dt.date(2024, 2, 1)): (1, 4, 10.0),
     }
+
+
+def test_quality_scorecard_before_cleaning(spark):
+    got = {r["column_name"]: r for r in O.quality_scorecard(raw(spark, ROWS)).collect() if r["side"] == "before"}
+    shares = {c: (got[c]["completeness"], got[c]["validity"]) for c in ("Email", "Quantity", "OrderID")}
+    assert shares == {"Email": (3 / 6, 2 / 3), "Quantity": (5 / 6, 1 / 5), "OrderID": (1.0, 1.0)}
+    assert {r["uniqueness"] for r in got.values()} == {5 / 6}
