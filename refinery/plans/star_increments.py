@@ -37,8 +37,11 @@ def _add_source_rows(rows: DataFrame, path: str, load_id: str) -> DataFrame:
 
 def _add_members(spark: SparkSession, star_dir: str, name: str, members: DataFrame, key: str, id_col: str) -> None:
     stored = W.stored_table(spark, star_dir, name)
+    new = members.join(stored, key, "left_anti").select(key)
+    if new.isEmpty():
+        return
     last = stored.agg(F.max(id_col)).first()[0] or 0
-    new = sequential_ids(members.join(stored, key, "left_anti").select(key), [key], id_col)
+    new = sequential_ids(new, [key], id_col)
     new.select((F.col(id_col) + last).cast("int").alias(id_col), key).write.mode("append").parquet(f"{star_dir}/{name}")
 
 

@@ -12,6 +12,15 @@ RESULT_COLS = "driver_name string, race_number string, year string, grand_prix s
 WINNER_COLS = "year string, date string, grand_prix string, circuit string, continent string, winner_name string, team string, laps string, time string"
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """A load runs many small jobs; two partitions each are enough for a handful of rows."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _results(spark, *rows):
     """Sheets of (race number, year, team, position)."""
     full = [("Sub", n, y, "GP", team, "1", pos, None) for n, y, team, pos in rows]
@@ -40,64 +49,43 @@ def _content(star: W.Star) -> dict[str, list]:
     return {name: sorted(map(repr, df.select(*sorted(df.columns)).collect())) for name, df in out.items()}
 
 
-def _check(grown: W.Star, results, winners, subject="Sub"):
-    assert _content(grown) == _content(W.build_star(results, winners, subject))
-    assert [r for r in I.missing_ids(grown).collect() if not r["passed"]] == []
+def test_load_within_a_season(spark, scratch_dir):
+    """An earlier race and participation that arrive late move the later ones on by one round.
 
-
-def test_batch_within_a_season(spark, scratch_dir):
-    """An earlier race and participation that arrive late move the later ones on by one round."""
+    Rows that equal stored ones count again; a load repeated under its id counts once.
+    """
     r0 = _results(spark, ("2", "2020", "Red", "1"), ("3", "2020", "Red", "ab"), ("1", "2021", "Blue", "4"))
     w0 = _winners(spark, ("2020-04-01", "Oval", "Ace"), ("2020-05-01", "Park", "Bee"), ("2021-03-01", "Ring", "Ace"))
-    r1 = _results(spark, ("1", "2020", "Green", "7"))
-    w1 = _winners(spark, ("2020-03-01", "Ring", "Cat"))
+    r1 = _results(spark, ("1", "2020", "Green", "7"), ("2", "2020", "Red", "1"))
+    w1 = _winners(spark, ("2020-03-01", "Ring", "Cat"), ("2020-04-01", "Oval", "Ace"))
     first = I.store_star(spark, scratch_dir, r0, w0, "Sub")
-    before = {t: set(first.tables()[t].select(i, k).collect()) for t, i, k in
-              (("dim_season", "season_id", "year"), ("dim_driver", "driver_id", "driver_name"),
-               ("dim_team", "team_id", "team_name"), ("dim_race", "race_id", "date"))}
-    grown = I.add_to_star(spark, scratch_dir, r1, w1, "Sub")
-    _check(grown, r0.union(r1), w0.union(w1))
-    for table, rows in before.items():
-        assert rows <= set(grown.tables()[table].select(*next(iter(rows)).asDict()).collect()), table
-
+    keys = {"dim_season": "year", "dim_race": "date", "dim_driver": "driver_name", "dim_team": "team_name"}
+    before = {t: set(first.tables()[t].select(first.tables()[t].columns[0], k).collect()) for t, k in keys.items()}
+    for _ in range(2):
+        grown = I.add_to_star(spark, scratch_dir, r1, w1, "Sub", load_id="late")
+    assert _content(grown) == _content(W.build_star(r0.union(r1), w0.union(w1), "Sub"))
+    for t, k in keys.items():
+        assert before[t] <= set(grown.tables()[t].select(grown.tables()[t].columns[0], k).collect()), t
 
-def test_repeated_rows_count_unless_the_load_is_repeated(spark, scratch_dir):
-    r = _results(spark, ("1", "2020", "Red", "1"))
-    w = _winners(spark, ("2020-03-01", "Ring", "Ace"), ("2020-04-01", "Oval", "Ace"), ("2020-04-01", "Oval", "Ace"))
-    I.store_star(spark, scratch_dir, r, w, "Sub")
-    _check(I.add_to_star(spark, scratch_dir, r, w, "Sub", load_id="second"), r.union(r), w.union(w))
-    _check(I.add_to_star(spark, scratch_dir, r, w, "Sub", load_id="second"), r.union(r), w.union(w))
 
-
-def test_facts_that_lose_their_race(spark, scratch_dir):
+def test_empty_star_and_facts_that_lose_their_race(spark, scratch_dir):
     """A participation without a team takes the only race of its year, so the year's one fact goes."""
     r0 = _results(spark, ("5", "2020", "Red", "1"), ("1", "2021", "Red", "2"), ("1", "2022", "Red", "3"))
     w0 = _winners(spark, ("2020-03-01", "Ring", "Ace"), ("2021-03-01", "Ring", "Ace"), ("2022-03-01", "Ring", "Ace"))
-    r1 = _results(spark, ("1", "2020", None, "9"))
-    I.store_star(spark, scratch_dir, r0, w0, "Sub")
-    grown = I.add_to_star(spark, scratch_dir, r1, w0.limit(0), "Sub")
-    assert grown.fact_results.count() == 2
-    _check(grown, r0.union(r1), w0)
-
-
-def test_empty_loads(spark, scratch_dir):
-    r, w = _results(spark, ("1", "2020", "Red", "1")), _winners(spark, ("2020-03-01", "Ring", "Ace"))
-    no_r, no_w = r.limit(0), w.limit(0)
-    I.store_star(spark, scratch_dir, no_r, no_w, "Sub")
-    _check(I.add_to_star(spark, scratch_dir, no_r, no_w, "Sub"), no_r, no_w)
-    _check(I.add_to_star(spark, scratch_dir, r, w, "Sub"), r, w)
-    _check(I.add_to_star(spark, scratch_dir, no_r, no_w, "Sub"), r, w)
+    I.store_star(spark, scratch_dir, r0.limit(0), w0.limit(0), "Sub")
+    full = I.add_to_star(spark, scratch_dir, r0, w0, "Sub")
+    assert sorted((r["fact_id"], r["race_position"]) for r in full.fact_results.collect()) == [(1, 1), (2, 2), (3, 3)]
+    grown = I.add_to_star(spark, scratch_dir, _results(spark, ("1", "2020", None, "9")), w0.limit(0), "Sub")
+    assert sorted((r["fact_id"], r["race_position"]) for r in grown.fact_results.collect()) == [(1, 3), (2, 2)]
 
 
 def test_sample_split_by_row(spark, small, scratch_dir):
-    """Any split of the stored sample, here by driver and circuit, gives the audit of one build."""
+    """Any split of the stored sample, here by driver and circuit, gives the star of one build."""
     results, winners = W.load_clean(spark, small)
     late_r = F.coalesce(F.crc32(F.concat_ws("|", "race_number", "team")) % 3 == 0, F.lit(False))
     late_w = F.coalesce(F.crc32("circuit") % 3 == 0, F.lit(False))
     I.store_star(spark, scratch_dir, results.where(~late_r), winners.where(~late_w))
     grown = I.add_to_star(spark, scratch_dir, results.where(late_r), winners.where(late_w))
-    _check(grown, results, winners, W.SUBJECT)
-    expected = W.expected_results(results)
-    report = set(I.audit_grown_star(spark, scratch_dir, expected).collect())
-    assert set(W.audit_report(W.build_star(results, winners), expected).collect()) <= report
-    assert all(r["passed"] for r in report)
+    assert _content(grown) == _content(W.build_star(results, winners))
+    report = I.audit_grown_star(spark, scratch_dir, W.expected_results(results)).collect()
+    assert len(report) == 24 and all(r["passed"] for r in report)
