@@ -32,13 +32,18 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
 # Elements that are never part of an article's text.
 ASIDE = set(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split()
 )
+_ASIDE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|"
+    r"newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)"
+)
+# Whole class names and ids; "no-sidebar" or "comments-open" only describe the layout.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    rf"(?:^|\s)(?:(?:site|main|top|bottom)[_-])?{_ASIDE_WORDS}(?:[_-](?:{_ASIDE_WORDS}|area|bar|box|links|list|section))*(?:$|\s)",
     re.IGNORECASE,
 )
+NEVER_ASIDE = {"html", "body", "main", "article"}  # whatever they are called
 PLACES = set("html body main article section div table tbody tr td".split())  # where an article can be kept
 CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
@@ -48,14 +53,26 @@ class PageReader(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, place, set aside
+        self.open: list[tuple[str, str, bool, int]] = []  # tag, place, set aside, number of the form around it or 0
         self.texts: list[tuple[str, str]] = []  # place, text; an empty text ends a block
         self.tokens: list[tuple[str, str, int, int]] = []  # tag or "#", place, hash, length
+        self.forms: list[list[tuple[int, int]]] = []  # for each form, its texts' positions in texts and tokens
         self.feed(html)
         self.close()
+        if self.forms:
+            self._drop_small_forms()
+
+    def _drop_small_forms(self) -> None:
+        """Set forms aside, but not one that holds most of the page's text: some sites wrap whole pages in a form."""
+        total = sum(t[3] for t in self.tokens)
+        small = [at for form in self.forms if 2 * sum(self.tokens[t][3] for _, t in form) <= total for at in form]
+        for text, _ in small:
+            self.texts[text] = (self.texts[text][0], "")
+        gone = {token for _, token in small}
+        self.tokens = [t for at, t in enumerate(self.tokens) if at not in gone]
 
-    def _place(self) -> tuple[str, bool]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else ("", False)
+    def _place(self) -> tuple[str, bool, int]:
+        return self.open[-1][1:] if self.open else ("", False, 0)
 
     def _break(self, tag: str) -> None:
         if tag not in INLINE:
@@ -66,25 +83,30 @@ class PageReader(HTMLParser):
             self.open.pop()
         self._break(tag)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        place, aside = self._place()
+        place, aside, form = self._place()
         self.tokens.append((tag, place, 0, 0))
         if tag not in VOID:
-            aside = aside or tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
+            aside = aside or tag in ASIDE or bool(names and tag not in NEVER_ASIDE and ASIDE_NAMES.search(names))
+            if tag == "form" and not form and not aside:
+                self.forms.append([])
+                form = len(self.forms)
             if tag in PLACES:
                 place = f"{place}/{tag}.{names.split()[0]}" if names.strip() else f"{place}/{tag}"
-            self.open.append((tag, place, aside))
+            self.open.append((tag, place, aside, form))
 
     def handle_endtag(self, tag: str) -> None:
-        if any(tag == name for name, _, _ in self.open):
+        if any(tag == name for name, *_ in self.open):
             while self.open.pop()[0] != tag:
                 pass
         self._break(tag)
 
     def handle_data(self, data: str) -> None:
-        place, aside = self._place()
+        place, aside, form = self._place()
         if not aside:
             self.texts.append((place, data))
             if data.strip():
+                if form:
+                    self.forms[form - 1].append((len(self.texts) - 1, len(self.tokens)))
                 self.tokens.append(("#", place, zlib.crc32(data.encode(errors="replace")), len(data)))
 
 

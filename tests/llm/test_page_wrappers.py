@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from refinery.llm.page_wrappers import align, extract_articles, fold, infer_wrappers
+from refinery.llm.page_wrappers import align, article_text, extract_articles, fold, infer_wrappers
 
 SCHEMA = "page_id long, url string, html string, place string, h int, text string"
 
@@ -63,3 +63,14 @@ def test_align_and_fold():
     folded = fold(stream)
     assert [t[0] for t in folded] == ["li+", "#+", "hr"]
     assert [t[0] for t in align(folded, [["li", "", 1, 1], ["#", "", 1, 1]])] == ["li+", "#+", "hr?"]
+
+
+def test_layout_names_and_page_wide_forms_keep_the_article():
+    story = "<h1>A title</h1><p>The story.</p>"
+    for html in (
+        f'<body class="single no-sidebar">{story}</body>',
+        f'<body class="sidebar"><article class="post comments-open">{story}</article></body>',
+        f'<div class="has-banner">{story}</div><div class="site-footer">us</div><ol class="comment-list"><li>Hi</ol>',
+        f'<body><form id="page">{story}<div class="menu">Home</div></form><form>Your name</form></body>',
+    ):
+        assert article_text(html, None) == "A title The story.", html
