@@ -4,8 +4,7 @@ Pages of a host share a template. Their token streams (tags and texts) are
 aligned one after another into a *wrapper*, a regular expression without
 alternatives: texts that differ become slots, tokens that only some pages have
 become optional groups, and neighbouring repetitions become repeated groups. The
-element that encloses most of the slots' text, leaving out menus and the like,
-is where the host keeps its articles; the text of every page is read from there.
+smallest element that encloses all slots, leaving out menus and the like, is where the host keeps its articles; the text of every page is read from there.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 from itertools import groupby
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,7 +113,7 @@ def fold(tokens: list[list]) -> list[list]:
     """Turn neighbouring repetitions of up to four tokens into one repeated group.
 
     Tokens are ``[sign, place, hash, length]``; the sign of a repeated token ends in ``+``.
-    Hashes of folded texts become 0 (a slot), their lengths add up.
+    Hashes of folded texts are combined, so that a list that never changes is no slot; their lengths add up.
     """
     for width in (1, 2, 3, 4):
         out: list[list] = []
@@ -127,7 +126,7 @@ def fold(tokens: list[list]) -> list[list]:
                 a[0].rstrip("+") == b[0].rstrip("+") and a[1] == b[1] for a, b in zip(last, group, strict=True)
             ):
                 for a, b in zip(last, group, strict=True):
-                    a[0], a[2], a[3] = a[0].rstrip("+") + "+", 0, a[3] + b[3]
+                    a[0], a[2], a[3] = a[0].rstrip("+") + "+", (31 * a[2] + b[2]) % 2**32, a[3] + b[3]
                 at += width
             else:
                 out.append(tokens[at])
@@ -155,16 +154,9 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
 
 
 def article_place(wrapper: list[list]) -> str:
-    """The innermost element that holds at least 60 % of the text in slots, or of all text if there is no slot."""
+    """The smallest element that encloses all texts in slots, or all texts if there is no slot."""
     texts = [t for t in wrapper if t[0][0] == "#"]
-    slots = [t for t in texts if not t[2]] or texts
-    within: Counter[str] = Counter()
-    for _, place, _, length in slots:
-        parts = place.split("/")
-        for depth in range(1, len(parts) + 1):
-            within["/".join(parts[:depth])] += length
-    total = sum(t[3] for t in slots)
-    return max((p for p, n in within.items() if n >= 0.6 * total), key=lambda p: (p.count("/"), within[p]), default="")
+    return "/".join(commonprefix([t[1].split("/") for t in texts if not t[2]] or [t[1].split("/") for t in texts]))
 
 
 def _inside(where: str, place: str) -> bool:

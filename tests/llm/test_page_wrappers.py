@@ -74,3 +74,17 @@ def test_layout_names_and_page_wide_forms_keep_the_article():
         f'<body><form id="page">{story}<div class="menu">Home</div></form><form>Your name</form></body>',
     ):
         assert article_text(html, None) == "A title The story.", html
+
+
+def test_article_in_several_elements_stays_whole(spark):
+    def made(i):
+        parts = f"Title {i}", f"Lead {i}.", f"Long text {i}. " * 20 + "End.", f"More {i}."
+        html = (
+            '<body><div class="logo">The Daily<p>News<p>Sport</div><article><h1>{}</h1><p>{}</p><div class="text">{}</div>'
+            '<section id="more">{}</section></article></body>'
+        )
+        return i, f"https://daily.example/{i}", html.format(*parts), " ".join(parts)
+
+    rows = [made(i) for i in range(5)]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == {r[0]: r[3] for r in rows}
