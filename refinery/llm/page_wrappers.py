@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 from itertools import groupby
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from refinery.session import read_table
 
 SAMPLE_PAGES = 12  # per host, to infer its wrapper from
-LONGEST_STREAM = 600  # folded tokens of a sampled page that take part in the alignment
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
@@ -109,30 +108,28 @@ class PageReader(HTMLParser):
                 self.tokens.append(("#", place, zlib.crc32(data.encode(errors="replace")), len(data)))
 
 
+def _gather(tokens: list[list], both: Callable[[int, int], int]) -> list[list]:
+    """One token for all with the same sign, place and, for texts, the same tag before them there."""
+    tags: dict[str, str] = {}
+    out: dict[tuple[str, str, str], list] = {}
+    for token in tokens:
+        sign, place = _sign(token)
+        if sign != "#":
+            tags[place] = sign
+        known = out.setdefault((sign, place, tags.get(place, "")), token)
+        if known is not token:
+            optional = "?" if "?" in known[0] and "?" in token[0] else ""
+            known[0], known[2], known[3] = f"{sign}+{optional}", both(known[2], token[2]), known[3] + token[3]
+    return [*out.values()]
+
+
 def fold(tokens: list[list]) -> list[list]:
-    """Turn neighbouring repetitions of up to four tokens into one repeated group.
+    """Turn repetitions within an element, however long, into one repeated group at the place of the first.
 
     Tokens are ``[sign, place, hash, length]``; the sign of a repeated token ends in ``+``.
     Hashes of folded texts are combined, so that a list that never changes is no slot; their lengths add up.
     """
-    for width in (1, 2, 3, 4):
-        out: list[list] = []
-        at = 0
-        while at < len(tokens):
-            group = tokens[at : at + width]
-            last = out[-width:]
-            opens = width == 1 or group[0][0][0] != "#"  # a group begins with its tag, not with the text before it
-            if opens and len(last) == width == len(group) and all(
-                a[0].rstrip("+") == b[0].rstrip("+") and a[1] == b[1] for a, b in zip(last, group, strict=True)
-            ):
-                for a, b in zip(last, group, strict=True):
-                    a[0], a[2], a[3] = a[0].rstrip("+") + "+", (31 * a[2] + b[2]) % 2**32, a[3] + b[3]
-                at += width
-            else:
-                out.append(tokens[at])
-                at += 1
-        tokens = out
-    return tokens
+    return _gather(tokens, lambda a, b: (31 * a + b) % 2**32)
 
 
 def _sign(token: list) -> tuple[str, str]:
@@ -187,7 +184,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = (PageReader(html).tokens for html in batch.column("html").to_pylist())
-            folded = [json.dumps(fold([*map(list, tokens)])[:LONGEST_STREAM]) for tokens in pages]
+            folded = [json.dumps(fold([*map(list, tokens)])) for tokens in pages]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(folded, pa.string())], ["host", "tokens"])
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

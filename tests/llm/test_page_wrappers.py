@@ -88,3 +88,11 @@ def test_article_in_several_elements_stays_whole(spark):
     rows = [made(i) for i in range(5)]
     pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == {r[0]: r[3] for r in rows}
+
+
+def test_article_behind_a_long_table(spark):
+    table = "<table>" + "".join(f"<tr><th>Row {n}<td>1<td>2<td>3" for n in range(150)) + "</table>"
+    texts = [f"Analysis {i}. " * 400 + "End." for i in range(15)]
+    rows = [(i, "https://tables.example/", f"<body>{table}<article><p>{text}</p></article></body>") for i, text in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == dict(enumerate(texts))
