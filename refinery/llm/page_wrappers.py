@@ -1,10 +1,12 @@
 """Main text of web pages, found by inferring a template for each host.
 
-Pages of a host share a template. Their token streams (tags and texts) are
-aligned one after another into a *wrapper*, a regular expression without
-alternatives: texts that differ become slots, tokens that only some pages have
-become optional groups, and neighbouring repetitions become repeated groups. The
-smallest element that encloses all slots, leaving out menus and the like, is where the host keeps its articles; the text of every page is read from there.
+Pages of a host share templates. Their token streams (tags and texts) are
+aligned into a *wrapper*, a regular expression without alternatives: texts that
+differ become slots, tokens that only some pages have become optional groups, and
+repetitions within an element become repeated groups. All pages take part: first
+those of equal structure are merged, then the structures are aligned in stages.
+Texts that several pages share belong to the template. The smallest element of a
+page that encloses all its other texts, leaving out menus and the like, is its article.
 """
 
 from __future__ import annotations
@@ -14,17 +16,18 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.session import read_table
 
-SAMPLE_PAGES = 12  # per host, to infer its wrapper from
+HELD_STRUCTURES = 5_000  # that a task merges pages into before it passes them on
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
@@ -82,7 +85,8 @@ class PageReader(HTMLParser):
         self._break(tag)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         place, aside, form = self._place()
-        self.tokens.append((tag, place, 0, 0))
+        if not aside and tag not in INLINE:
+            self.tokens.append((tag, place, 0, 0))
         if tag not in VOID:
             aside = aside or tag in ASIDE or bool(names and tag not in NEVER_ASIDE and ASIDE_NAMES.search(names))
             if tag == "form" and not form and not aside:
@@ -137,34 +141,65 @@ def _sign(token: list) -> tuple[str, str]:
     return token[0].rstrip("+?"), token[1]
 
 
+def _marks(a: list, b: list) -> str:
+    return "".join(m for m in "+?" if m in a[0] or m in b[0])
+
+
+def merge(a: list[list], b: list[list]) -> list[list]:
+    """Two streams of the same structure as one; texts that differ become slots (hash 0)."""
+    return [[_sign(x)[0] + _marks(x, y), x[1], x[2] if x[2] == y[2] else 0, x[3] + y[3]] for x, y in zip(a, b, strict=True)]
+
+
 def align(wrapper: list[list], page: list[list]) -> list[list]:
-    """The wrapper widened until it also matches ``page``: new slots, repetitions and optional tokens (``?``)."""
+    """The wrapper widened until it also matches ``page``: new slots, repetitions and optional tokens (``?``).
+
+    A text that both have gets a negative hash: it belongs to the template.
+    """
     out: list[list] = []
     for kind, a, b, c, d in SequenceMatcher(None, [*map(_sign, wrapper)], [*map(_sign, page)], False).get_opcodes():
         if kind == "equal":
             for old, new in zip(wrapper[a:b], page[c:d], strict=True):
-                marks = "".join(m for m in "+?" if m in old[0] or m in new[0])
-                out.append([_sign(old)[0] + marks, old[1], old[2] if old[2] == new[2] else 0, old[3] + new[3]])
+                same = -abs(old[2]) if abs(old[2]) == abs(new[2]) else 0
+                out.append([_sign(old)[0] + _marks(old, new), old[1], same, old[3] + new[3]])
         else:
             out += [[t[0] if "?" in t[0] else t[0] + "?", *t[1:]] for t in [*wrapper[a:b], *page[c:d]]]
-    return out
+    return _gather(out, lambda a, b: min(a, b) if abs(a) == abs(b) else 0)
+
 
+def align_all(wrappers: list[list[list]]) -> list[list]:
+    """One wrapper for all, aligned pair by pair."""
+    while len(wrappers) > 1:
+        wrappers = [align(*wrappers[i : i + 2]) if i + 1 < len(wrappers) else wrappers[i] for i in range(0, len(wrappers), 2)]
+    return wrappers[0]
 
-def article_place(wrapper: list[list]) -> str:
-    """The smallest element that encloses all texts in slots, or all texts if there is no slot."""
+
+def template_places(wrapper: list[list]) -> list[str]:
+    """The elements whose own texts all belong to the template."""
     texts = [t for t in wrapper if t[0][0] == "#"]
-    return "/".join(commonprefix([t[1].split("/") for t in texts if not t[2]] or [t[1].split("/") for t in texts]))
+    return sorted({t[1] for t in texts} - {t[1] for t in texts if t[2] >= 0})
+
+
+def article_place(texts: list[list], template: list[str]) -> str:
+    """The smallest element that encloses all texts outside of ``template``.
+
+    Where these are less than half of the text, the rest is hardly a template but
+    an article that other pages repeat, so then all texts count.
+    """
+    known = set(template)
+    own = [t for t in texts if t[1] not in known]
+    if 2 * sum(t[3] for t in own) < sum(t[3] for t in texts):
+        own = texts
+    return "/".join(commonprefix([t[1].split("/") for t in own]))
 
 
 def _inside(where: str, place: str) -> bool:
     return not place or where == place or where.startswith(f"{place}/")
 
 
-def article_text(html: str, place: str | None) -> str:
-    """The text of the page's article: what ``place`` encloses, or the page's own best place without it."""
+def article_text(html: str, template: list[str] | None) -> str:
+    """The text of the page's article: what encloses all texts outside of the host's ``template``."""
     page = PageReader(html)
-    if place is None or not any(text.strip() and _inside(where, place) for where, text in page.texts):
-        place = article_place([*map(list, page.tokens)])
+    place = article_place([t for t in page.tokens if t[0] == "#"], template or [])
     blocks = (
         "".join(text for where, text in group if _inside(where, place))
         for ends, group in groupby(page.texts, lambda t: not t[1])
@@ -174,43 +209,70 @@ def article_text(html: str, place: str | None) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, place, wrapper`` from ``host, html``.
+    """``host, place, template, wrapper`` from ``host, html``.
 
-    Each host's wrapper comes from at most ``SAMPLE_PAGES`` of its pages, those
-    with the smallest hashes; only their folded token streams are gathered.
-    ``wrapper`` is the expression as text, ``place`` the element with the articles.
+    ``wrapper`` is the expression as text, ``template`` the elements with nothing but
+    template text and ``place`` the element that encloses the articles of all pages.
+
+    Every page takes part. Tasks merge pages of equal structure before anything is
+    shuffled; a host's structures are then aligned in up to 256 groups, and these with
+    one another. Copies of a page count once, so they don't turn its text into a template.
     """
 
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages = (PageReader(html).tokens for html in batch.column("html").to_pylist())
-            folded = [json.dumps(fold([*map(list, tokens)])) for tokens in pages]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(folded, pa.string())], ["host", "tokens"])
+    def structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], tuple[int, list[list]]] = {}
 
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def passed_on() -> pa.RecordBatch:
+            rows = [(host, shape, page, json.dumps(tokens)) for (host, shape), (page, tokens) in held.items()]
+            held.clear()
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+        schema = pa.schema([("host", pa.string()), ("shape", pa.string()), ("page", pa.int64()), ("tokens", pa.string())])
         for batch in batches:
-            places, wrappers = [], []
-            for sample in batch.column("samples").to_pylist():
-                wrapper: list[list] = []
-                for tokens in map(json.loads, sample):
-                    wrapper = align(wrapper, tokens) if wrapper else tokens
-                places.append(article_place(wrapper))
-                wrappers.append(" ".join(f"<{t[0]}>" if t[0][0] != "#" else t[0] for t in wrapper))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array(places, pa.string()), pa.array(wrappers, pa.string())],
-                ["host", "place", "wrapper"],
-            )
-
-    # Folded streams are small, so all pages send theirs; the window keeps a few per host before the shuffle.
-    order = Window.partitionBy("host").orderBy(F.xxhash64("tokens"))
-    sampled = (
-        pages.select("host", "html")
-        .mapInArrow(streams, "host string, tokens string")
-        .withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= SAMPLE_PAGES)
-    )
-    samples = sampled.groupBy("host").agg(F.sort_array(F.collect_set("tokens")).alias("samples"))
-    return samples.mapInArrow(infer, "host string, place string, wrapper string")
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                tokens = fold([*map(list, PageReader(html).tokens)])
+                shape = blake2b(repr([*map(_sign, tokens)]).encode(errors="replace"), digest_size=12).hexdigest()
+                page = zlib.crc32(repr([t[2] for t in tokens]).encode()) + 1
+                held[host, shape] = _one_structure([held[host, shape], (page, tokens)]) if (host, shape) in held else (page, tokens)
+                if len(held) >= HELD_STRUCTURES:
+                    yield passed_on()
+        yield passed_on()
+
+    def align_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrappers = []
+            for streams in batch.column("streams").to_pylist():
+                shapes = groupby(streams, lambda s: s["shape"])
+                merged = (_one_structure([(s["page"], json.loads(s["tokens"])) for s in group]) for _, group in shapes)
+                # Texts that stayed the same on several pages belong to the template.
+                known = [[[*t[:2], -t[2], t[3]] for t in tokens] if page == 0 else tokens for page, tokens in merged]
+                wrappers.append(json.dumps(align_all(known)))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(wrappers, pa.string())], ["host", "tokens"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrappers = [align_all([*map(json.loads, parts)]) for parts in batch.column("parts").to_pylist()]
+            templates = [template_places(w) for w in wrappers]
+            places = [article_place([t for t in w if t[0][0] == "#"], known) for w, known in zip(wrappers, templates, strict=True)]
+            shown = [" ".join(f"<{t[0]}>" if t[0][0] != "#" else t[0] for t in w) for w in wrappers]
+            columns = [pa.array(places, pa.string()), pa.array(templates, pa.list_(pa.string())), pa.array(shown, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "place", "template", "wrapper"])
+
+    found = pages.select("host", "html").mapInArrow(structures, "host string, shape string, page long, tokens string")
+    streams = F.sort_array(F.collect_set(F.struct("shape", "page", "tokens"))).alias("streams")
+    groups = found.groupBy("host", F.substring("shape", 1, 2).alias("part")).agg(streams).select("host", "streams")
+    parts = groups.mapInArrow(align_structures, "host string, tokens string")
+    wrappers = parts.groupBy("host").agg(F.sort_array(F.collect_list("tokens")).alias("parts"))
+    return wrappers.mapInArrow(finish, "host string, place string, template array<string>, wrapper string")
+
+
+def _one_structure(streams: list[tuple[int, list[list]]]) -> tuple[int, list[list]]:
+    """Pages of equal structure, each with its hash, as one stream; its hash is 0 once the pages differ."""
+    page, tokens = streams[0]
+    for other, more in streams[1:]:
+        if page != other or page == 0:
+            page, tokens = 0, merge(tokens, more)
+    return page, tokens
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -218,21 +280,20 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     White space within the text becomes single spaces. A null or empty page, or
     one without any text of its own, gives an empty text. Pages without a
-    readable host share one wrapper; a page that lacks its wrapper's element is
-    read by itself.
+    readable host share one wrapper.
     """
     host = F.lower(F.coalesce(F.nullif(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1), F.lit("")), F.lit("-")))
     known = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = infer_wrappers(known.where(F.length("html") > 0)).select(F.col("host").alias("h"), "place")
+    wrappers = infer_wrappers(known.where(F.length("html") > 0)).select(F.col("host").alias("h"), "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("html").to_pylist(), batch.column("place").to_pylist(), strict=True)
-            texts = [article_text(html, place) if html else "" for html, place in pairs]
+            pairs = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
+            texts = [article_text(html, template) if html else "" for html, template in pairs]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
-    joined = known.join(wrappers, F.col("host") == F.col("h"), "left").select("page_id", "url", "html", "place")
+    joined = known.join(wrappers, F.col("host") == F.col("h"), "left").select("page_id", "url", "html", "template")
     kind = pages.schema["page_id"].dataType.simpleString()
     found = joined.mapInArrow(extract, f"page_id {kind}, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))

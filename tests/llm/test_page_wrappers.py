@@ -90,6 +90,19 @@ def test_article_in_several_elements_stays_whole(spark):
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == {r[0]: r[3] for r in rows}
 
 
+def test_every_layout_of_a_host_is_read_whole(spark):
+    """Many pages of one layout, two of another with a teaser at the first one's place, and copies of one page."""
+    story, report, copy = ("".join(f"{word} {{0}}. " for _ in range(9)) + "End." for word in ("Story", "Report", "Same"))
+    rows = [(i, f"<article><h1>Title {i}</h1><p>{story.format(i)}</p></article>", f"Title {i} {story.format(i)}") for i in range(60)]
+    for i in (60, 61):  # only the body encloses both parts
+        html = f'<article>Teaser {i}</article><div class="post"><p>{report.format(i)}</p></div>'
+        rows.append((i, html, f"The Daily Teaser {i} {report.format(i)}"))
+    rows += [(i, f"<section><p>{copy.format(0)}</p></section>", copy.format(0)) for i in range(62, 80)]
+    made = [(i, "https://daily.example/", f'<body><div class="logo">The Daily</div>{html}</body>') for i, html, _ in rows]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == {i: text for i, _, text in rows}
+
+
 def test_article_behind_a_long_table(spark):
     table = "<table>" + "".join(f"<tr><th>Row {n}<td>1<td>2<td>3" for n in range(150)) + "</table>"
     texts = [f"Analysis {i}. " * 400 + "End." for i in range(15)]
