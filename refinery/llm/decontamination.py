@@ -81,17 +81,18 @@ class ItemIndex:
         self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
         # An item's passage is covered by windows of this width; one of them holds its share of the q-grams.
         self.window = int(sizes.min())
+        self.reach = int((sizes + self.edits).max())
         self.dense = int((-(-self.least // -(-(sizes + self.edits) // self.window))).min())
 
     def _hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of known q-grams in windows with enough of them."""
+        """Positions and hashes of known q-grams wherever a passage around a window with enough of them can lie."""
         hashes = mix(gram_hashes(data, self.q))
         known = self.known[hashes >> np.uint64(64 - FILTER_BITS)]
         total = np.concatenate([[0], np.cumsum(known, dtype=np.int32), np.full(self.window, known.sum(), np.int32)])
         full = np.flatnonzero(total[self.window :] - total[: -self.window] >= self.dense)
         marks = np.zeros(len(total) + 1, np.int32)
-        np.add.at(marks, full, 1)
-        np.add.at(marks, np.minimum(full + self.window, len(total)), -1)
+        np.add.at(marks, np.maximum(full - self.reach, 0), 1)
+        np.add.at(marks, np.minimum(full + self.window + self.reach, len(total)), -1)
         at = np.flatnonzero(known & (np.cumsum(marks)[: len(known)] > 0))
         return at, hashes[at]
 

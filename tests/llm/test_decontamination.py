@@ -45,6 +45,17 @@ def test_planted_passages(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7, 9]
 
 
+def test_all_allowed_edits_at_one_end(spark):
+    """Most shared q-grams lie in the passage's clean part, but those between the edits are needed as well."""
+    rng = random.Random(7)
+    long, short = prose(rng, 100)[:389] + "a", prose(rng, 30)[:79] + "a"
+    edited = "".join("9" if i % 13 == 12 and i < 247 else c for i, c in enumerate(long))
+    docs = [(1, f"{prose(rng, 200)} {edited} {prose(rng, 200)}", "", 0), (2, edited, "", 0), (3, prose(rng, 400), "", 0)]
+    bench = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 19), (2, 1, 19)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text of a document", "", 0)], SCHEMA)
     bench = spark.createDataFrame([(1, "some text of a document")], "item_id long, text string")
