@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from refinery.session import read_table
 
-SAMPLE_DOCUMENTS = 60  # per language
-SAMPLE_CHARACTERS = 3000  # of each sampled document
+SLICE_CHARACTERS = 300  # of a sampled document, taken at one place
 PIECE_BYTES = 3000
 LEVEL = 6
 
@@ -31,18 +30,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
-def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
+def spread_slices(text: Column, characters: int) -> Column:
+    """About ``characters`` of a text, in slices spread evenly from its beginning to its end; shorter texts whole."""
+    count = max(characters // SLICE_CHARACTERS, 1)
+    size = characters // count
+    step = (F.length(text) - size) / max(count - 1, 1)
+    slices = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= characters, text).otherwise(F.concat_ws(" ", slices))
+
+
+def language_dictionaries(labelled: DataFrame, documents: int = 60, characters: int = 3000) -> dict[str, bytes]:
     """One dictionary per non-null ``lang`` of ``labelled(doc_id, text, lang)``.
 
-    The sample is bounded: the beginnings (``SAMPLE_CHARACTERS``) of
-    ``SAMPLE_DOCUMENTS`` documents per language, those with the smallest id hashes.
+    The sample is bounded: ``documents`` per language, those with the smallest id
+    hashes, and about ``characters`` of each. These are spread over the whole text, so
+    that openings which many documents share, such as licence lines, don't fill a dictionary.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
     sample = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", "doc_id", F.lower(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+        .select("lang", "doc_id", F.lower(spread_slices(F.col("text"), characters)).alias("text"))
         .withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= SAMPLE_DOCUMENTS)
+        .where(F.col("turn") <= documents)
         .orderBy("lang", "turn")
     )
     texts: dict[str, list[str]] = {}

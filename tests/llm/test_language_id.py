@@ -39,3 +39,16 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in identify_language(docs, {}).collect()} == {"und"}
     assert identify_language(docs.limit(0), learnt).collect() == []
     assert language_dictionaries(docs.limit(0)) == {}
+
+
+def test_shared_openings_do_not_fill_the_dictionaries(spark):
+    opening = "this text may be copied and changed by all under the terms of the licence " * 50
+    english = "the cat and the dog sat with them on the mat near the other house "
+    spanish = "el gato y el perro se sentaron con ellos en la alfombra de la otra casa "
+    rows = [(i, opening + text * 60, lang) for i, (text, lang) in enumerate([(english, "en"), (spanish, "es")] * 3)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "the other dog sat near them"), (2, "el otro perro de la casa")], "doc_id long, text string")
+    found = identify_language(docs, language_dictionaries(labelled)).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(1, "en"), (2, "es")]
+    sizes = [len(d) for d in language_dictionaries(labelled, documents=2, characters=600).values()]
+    assert all(1200 <= size <= 1210 for size in sizes)
