@@ -1,8 +1,8 @@
 """Remove every passage of 100 bytes or more that appeared earlier in the corpus.
 
-Sorting all suffixes of a corpus takes several times its size on disk. This job
-sorts a sample of them and induces the rest, as induced suffix sorting does with
-its leftmost suffixes. Every window of 100 bytes is assigned to the smallest
+The method is anchor hashing, not suffix sorting: no suffixes are ordered and no
+common-prefix values are computed, because a sorted list of all suffixes takes many
+times the corpus's size on disk. Every window of 100 bytes is assigned to the smallest
 hashed gram inside it, its *anchor*: equal windows have equal anchors at equal
 places, and neighbouring windows mostly share theirs, so a run of some forty
 windows needs one tuple. Tuples are sorted externally, by Spark's spilling sort.
