@@ -67,7 +67,10 @@ def _trunc(d: Column) -> Column:
 
 
 def repair_orders(raw: DataFrame) -> DataFrame:
-    """Repair each column of each row; no row is added or removed."""
+    """Repair each column of each row; no row is added or removed.
+
+    A quantity is cut to a whole number, and null if less than one unit is left.
+    """
     qty = parse_decimal("Quantity")
     price = parse_decimal("Price")
     age = _trunc(parse_decimal("CustomerAge"))
@@ -78,7 +81,7 @@ def repair_orders(raw: DataFrame) -> DataFrame:
         clean_phone("Phone").alias("Phone"),
         canonicalize(title_case(strip_ws("Country")), COUNTRY_ALIASES).alias("Country"),
         parse_date_exact("OrderDate").alias("OrderDate"),
-        F.when(qty > 0, qty).try_cast("int").alias("Quantity"),
+        F.when(qty >= 1, qty).try_cast("int").alias("Quantity"),
         F.when(price > 0, price).alias("Price"),
         F.when(age.between(0, 120), age).cast("int").alias("CustomerAge"),
         F.col("OrderStatus"),

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma and one field: a double-quoted value (doubled quotes inside) or anything up to the
-# next comma. Possessive repetition keeps the matcher's stack flat on long quoted values.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+# A comma and one field: a double-quoted value (doubled quotes inside) that ends at a comma or
+# with the line, or else anything up to the next comma, stray quotes included. Possessive repetition keeps the matcher's stack flat on long quoted values.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
 # Tokens a tolerant reader takes as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "<NA>", "#N/A"]
@@ -29,9 +29,10 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Value of a field: surrounding quotes removed and doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    """Value of a field: quotes around the whole field removed and doubled quotes undone."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
+    whole = ~F.replace(inner, F.lit('""'), F.lit("")).contains('"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2) & whole
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
