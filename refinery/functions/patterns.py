@@ -17,6 +17,12 @@ CHORD = r"(?U)\b[A-G](#|b)?m?(maj7)?(sus2|sus4)?7?\b"
 # Root of a chord token: its letter and a directly following # or b.
 CHORD_ROOT = r"^[A-G][#b]?"
 
+# A line's first word if it marks an intro; letter classes, as only ASCII letters may vary in case.
+INTRO_MARKER = r"(?U)^\s*(?:\[[Ii][Nn][Tt][Rr][Oo]\]|[Ii][Nn][Tt][Rr][Oo]:?)(?!\S)"
+
+# The start of a word that isn't a chord as a whole.
+OTHER_WORD = r"(?U)(?<!\S)(?![A-G](?:#|b)?m?(?:maj7)?(?:sus2|sus4)?7?(?!\S))\S"
+
 # Shape of a valid sheet: a line break with a character on each side.
 HAS_INNER_LINE_BREAK = r"(?s).\n."
 

@@ -17,6 +17,8 @@ from refinery.functions.patterns import (
     CHORD_ROOT,
     EMAIL_SPAN,
     HAS_INNER_LINE_BREAK,
+    INTRO_MARKER,
+    OTHER_WORD,
     REWRITE_RULES,
     STOP_WORDS,
     WORD,
@@ -203,6 +205,46 @@ def chord_usage(validated: DataFrame, chord_names: DataFrame) -> DataFrame:
     return usage.join(names, "root", "left").select("root", "solfege", "uses", F.col("documents").cast("bigint"))
 
 
+def chord_roots(chord_names: DataFrame, semitones: int) -> dict[str, str]:
+    """Each chord root (a letter, alone or with # or b) and the root it is transposed to.
+
+    New roots are spelled without flats. ``chord_names`` is the table of the
+    twelve tones' names, so it is small at any size of the corpus.
+    """
+    pitch = {r["root"]: r["pitch_class"] for r in chord_names.select("root", "pitch_class").collect()}
+    sharp = {p: root for root, p in sorted(pitch.items(), reverse=True) if "b" not in root}
+    roots = {letter + sign: pitch[letter] + step for letter in "ABCDEFG" if letter in pitch for sign, step in (("", 0), ("#", 1), ("b", -1))}
+    return {root: sharp[(p + semitones) % 12] for root, p in roots.items() if (p + semitones) % 12 in sharp}
+
+
+def transpose_chords(text: Column, roots: dict[str, str]) -> Column:
+    """Replace the root of every chord in chord lines; lyrics and all spacing stay as they are.
+
+    A chord line holds chords only, at least one, after an optional intro marker.
+    """
+    if not roots:
+        return text
+    lookup = F.create_map(*[F.lit(x) for pair in roots.items() for x in pair])
+
+    def transpose_word(word: Column) -> Column:
+        root = F.regexp_extract(word, CHORD_ROOT, 0)
+        return F.concat(F.coalesce(F.try_element_at(lookup, root), root), F.substr(word, F.length(root) + 1))
+
+    def transpose_line(line: Column) -> Column:
+        chords = F.regexp_replace(line, INTRO_MARKER, "")
+        only_chords = chords.rlike(r"(?U)\S") & ~chords.rlike(OTHER_WORD)
+        words = F.regexp_extract_all(line, F.lit(r"(?U)(\s+|\S+)"), 1)
+        return F.when(only_chords, F.array_join(F.transform(words, transpose_word), "")).otherwise(line)
+
+    return F.array_join(F.transform(F.split(text, "\n", -1), transpose_line), "\n")
+
+
+def transpose_documents(docs: DataFrame, chord_names: DataFrame, semitones: int = 2) -> DataFrame:
+    """Readable documents with their chords moved by ``semitones`` (down if negative)."""
+    moved = transpose_chords(F.col("text"), chord_roots(chord_names, semitones))
+    return docs.where(F.col("text").isNotNull()).select("artist", "doc_key", moved.alias("text"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -371,6 +413,11 @@ def run_song_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return stage_counts(docs, cleaned, validate_documents(cleaned))
 
 
+def run_transpose_song_sheets(spark: SparkSession, root: str, semitones: int = 2) -> DataFrame:
+    docs = read_documents(read_table(spark, root, "song_sheets"))
+    return transpose_documents(docs, read_table(spark, root, "chord_names"), semitones)
+
+
 def run_chord_usage(spark: SparkSession, root: str) -> DataFrame:
     return chord_usage(_validated(spark, root), read_table(spark, root, "chord_names"))
 

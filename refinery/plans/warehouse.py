@@ -11,6 +11,7 @@ year, because the result sheets carry no date or circuit.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,7 @@ from refinery.functions.text import clean_text, strip_ws
 from refinery.operators.frames import union_distinct
 from refinery.operators.ids import sequential_ids
 from refinery.operators.quality import (
+    DataQualityError,
     check_rows,
     enforce,
     key_group_violations,
@@ -33,6 +35,8 @@ from refinery.operators.quality import (
 )
 from refinery.session import read_table, store_table, work_dir
 
+log = logging.getLogger(__name__)
+
 SUBJECT = "Teodor Valmarez"
 
 RESULTS_REQUIRED = ["year", "grand_prix", "race_number", "team", "grid_position", "race_position"]
@@ -661,14 +665,21 @@ def stored_star(spark: SparkSession, star_dir: str) -> Star:
 
 
 def build_and_store_star(
-    spark: SparkSession, results: DataFrame, winners: DataFrame, out_dir: str, subject: str = SUBJECT
+    spark: SparkSession,
+    results: DataFrame,
+    winners: DataFrame,
+    out_dir: str,
+    subject: str = SUBJECT,
+    stop_on_failed_audit: bool = True,
 ) -> DataFrame:
     """Build the star, check constraints, replace the six tables, then audit what was written.
 
     The tables checked are the tables written: each is stored when first
     built, so the writes reuse it instead of deriving it again. The audit reads
     the written tables back, so it checks what is stored. Its result is a fixed
-    list of about twenty named checks, returned as rows.
+    list of about twenty named checks, returned as rows and stored in
+    ``<out_dir>/audit_report``; failed ones raise, or are only logged if
+    ``stop_on_failed_audit`` is false.
     """
     lazy = build_star(results, winners, subject)
     constraints = check_rows(constraint_report(lazy))
@@ -679,7 +690,12 @@ def build_and_store_star(
         df.createOrReplaceTempView(name)
     audit_report(stored, expected_results(results, subject)).write.mode("overwrite").parquet(f"{out_dir}/audit_report")
     audit = spark.read.parquet(f"{out_dir}/audit_report")
-    enforce(audit.collect(), "star audit")
+    try:
+        enforce(audit.collect(), "star audit")
+    except DataQualityError as problem:
+        if stop_on_failed_audit:
+            raise
+        log.warning("%s", problem)
     return audit
 
 

@@ -134,3 +134,18 @@ def test_chord_usage(spark):
     names = spark.createDataFrame([("C", "Do"), ("A", "La")], "root string, solfege string")
     got = {r["root"]: (r["solfege"], r["uses"], r["documents"]) for r in corpus.chord_usage(v, names).collect()}
     assert got == {"C": ("Do", 1, 1), "A": ("La", 2, 2), "Cb": (None, 1, 1), "G": (None, 1, 1)}
+
+
+def test_transposed_chords(spark):
+    names = [("C", 0), ("C#", 1), ("Db", 1), ("D", 2), ("D#", 3), ("Eb", 3), ("E", 4), ("F", 5), ("F#", 6), ("Gb", 6), ("G", 7), ("G#", 8), ("Ab", 8), ("A", 9), ("A#", 10), ("Bb", 10), ("B", 11)]
+    chords = spark.createDataFrame(names, "root string, pitch_class int")
+    # Invented lines, each with its form two semitones up.
+    lines = {
+        "Bbm7 C#": "Cm7 D#", "A veces": "A veces", "  Am \t G7  ": "  Bm \t A7  ", "INTRO: E  Cb": "INTRO: F#  C#", "[intro]": "[intro]",
+        "intro C intro": "intro C intro", "": "", "Fmaj7 Dsus4 Bbmaj7sus27": "Gmaj7 Esus4 Cmaj7sus27", "Hm C": "Hm C", "c": "c", "B C": "C# D", "C," : "C,",
+    }
+    docs = spark.createDataFrame([("a", "1", "\n".join(lines)), ("a", "2", None), ("a", "3", "")], "artist string, doc_key string, text string")
+    found = {r["doc_key"]: r["text"] for r in corpus.transpose_documents(docs, chords).collect()}
+    assert found == {"1": "\n".join(lines.values()), "3": ""}
+    long = spark.createDataFrame([("a", "1", "C " * 20000)], "artist string, doc_key string, text string")
+    assert corpus.transpose_documents(long, chords, -1).first()["text"] == "B " * 20000
