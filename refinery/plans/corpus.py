@@ -26,6 +26,7 @@ from refinery.functions.patterns import (
 from refinery.functions.text import normalize_line_ends, strip_ws
 from refinery.operators.topk import top_k_per_group
 from refinery.session import read_table, work_dir
+from refinery.sources.files import read_corpus
 
 log = logging.getLogger(__name__)
 
@@ -248,6 +249,22 @@ def transpose_documents(docs: DataFrame, chord_names: DataFrame, semitones: int
 # ---------------------------------------------------------------- jobs
 
 
+def import_sheets(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Store the sheets of a folder tree, one folder per artist, as one table; returns it.
+
+    The previous import under ``out_dir`` is replaced. Files that can't be read
+    are logged and listed in ``<out_dir>/unreadable``; the others are stored.
+    """
+    documents, files = read_corpus(spark, folder)
+    documents.withColumnRenamed("group", "artist").write.mode("overwrite").parquet(f"{out_dir}/sheets")
+    stored = spark.read.parquet(f"{out_dir}/sheets")
+    files.withColumnRenamed("group", "artist").join(stored, KEYS, "left_anti").write.mode("overwrite").parquet(f"{out_dir}/unreadable")
+    unreadable = spark.read.parquet(f"{out_dir}/unreadable").count()
+    if unreadable:
+        log.warning("%d sheet files can't be read", unreadable)
+    return stored
+
+
 def write_ranking(df: DataFrame, path: str, order: list) -> None:
     """Ranked ``word: count`` lines, in rank order, as a text dataset."""
     # A ranking is a top-k result, so one ordered file is small by construction.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,22 +63,35 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Dat
     return good, bad
 
 
-def read_corpus(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file under ``root`` as one document ``(group, doc_key, text)``.
+def _file_name(path: Column, part: str) -> Column:
+    """A folder or file name of a path, with URL escapes undone; a name that holds no valid escapes stays as it is."""
+    name = F.regexp_extract(path, part, 1)
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
-    ``group`` is the file's folder name and ``doc_key`` its file name. Invalid
-    UTF-8 becomes U+FFFD and is then removed with the other replacement
-    characters, and line ends are normalised to LF.
+
+def read_corpus(spark: SparkSession, root: str, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every file under ``root`` as one document: ``(documents, files)``.
+
+    Documents are ``group, doc_key, text``: folder name, file name and whole
+    content. Names may be URL-escaped (``%2F``) where a file system can't hold
+    them. Bytes that aren't valid UTF-8 are dropped, with any replacement
+    characters, then line ends become LF. Files that can't be read are left out
+    of the documents; ``files`` has ``group, doc_key, length`` of every file
+    found, so that the missing ones can be told.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(root, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("path"))
-    return df.select(
-        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("group"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("doc_key"),
-        normalize_line_ends(F.make_valid_utf8(F.col("value"))).alias("text"),
-    )
+    found = reader.load(root)
+    names = [_file_name(F.col("path"), r"([^/]+)/[^/]+$").alias("group"), _file_name(F.col("path"), r"([^/]+)$").alias("doc_key")]
+    # Scans leave out empty files, but Spark's listing has them.
+    listed = spark.createDataFrame([(path,) for path in found.inputFiles()], "path string")
+    listed = listed.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")).select(*names)
+    filled = found.select(*names, "length")
+    empty = listed.join(filled, ["group", "doc_key"], "left_anti")
+    text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\ufffd"), F.lit(""))
+    documents = found.select(*names, normalize_line_ends(text).alias("text")).unionByName(empty.withColumn("text", F.lit("")))
+    return documents, filled.unionByName(empty.withColumn("length", F.lit(0).cast("bigint")))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -149,3 +150,15 @@ def test_transposed_chords(spark):
     assert found == {"1": "\n".join(lines.values()), "3": ""}
     long = spark.createDataFrame([("a", "1", "C " * 20000)], "artist string, doc_key string, text string")
     assert corpus.transpose_documents(long, chords, -1).first()["text"] == "B " * 20000
+
+
+def test_import_replaces_the_table_and_lists_unreadable_files(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in/ana")
+    for name, text in (("one.txt", "uno"), ("two.txt", "x" * 600)):
+        with open(f"{scratch_dir}/in/ana/{name}", "w") as fh:
+            fh.write(text)
+    assert corpus.import_sheets(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").count() == 2
+    with open(f"{scratch_dir}/in/ana/.two.txt.crc", "wb") as fh:  # a checksum that doesn't fit, made up for the test
+        fh.write(b"crc\0" + bytes([0, 0, 2, 0]) + b"wrong   ")
+    assert [tuple(r) for r in corpus.import_sheets(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()] == [("ana", "one.txt", "uno")]
+    assert [r["doc_key"] for r in spark.read.parquet(f"{scratch_dir}/out/unreadable").collect()] == ["two.txt"]

@@ -38,14 +38,21 @@ def test_json_isolates_bad_files(spark, scratch_dir):
     assert '"name":"Ñandú"' in text and '"none":null' in text
 
 
-def test_read_corpus_normalises_bytes(spark, scratch_dir):
-    os.makedirs(f"{scratch_dir}/c/ana")
-    with open(f"{scratch_dir}/c/ana/uno.txt", "wb") as fh:
-        fh.write(b"la luz\r\ndel sol\rmar\xff\n")  # made-up sheet with an invalid byte
-    with open(f"{scratch_dir}/c/ana/skip.md", "wb") as fh:
-        fh.write(b"x")
-    docs = files.read_corpus(spark, f"{scratch_dir}/c", "*.txt").collect()
-    assert [tuple(r) for r in docs] == [("ana", "uno.txt", "la luz\ndel sol\nmar\n")]
+def test_read_corpus(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/c/ana b+c")
+    # Made-up sheets: an invalid byte between CR and LF, an escaped name, an empty file, one that fails its checksum.
+    contents = {"uno.txt": b"la luz\r\xff\ndel sol\rmar\n", "%5Fa%2Fb 50%.txt": "ñ\ufffd".encode(), "%2Ehid%25": b"x", "empty": b"", "bad.txt": b"y" * 600}
+    for name, content in contents.items():
+        with open(f"{scratch_dir}/c/ana b+c/{name}", "wb") as fh:
+            fh.write(content)
+    with open(f"{scratch_dir}/c/ana b+c/.bad.txt.crc", "wb") as fh:
+        fh.write(b"crc\0" + bytes([0, 0, 2, 0]) + b"wrong   ")
+    docs, found = files.read_corpus(spark, f"{scratch_dir}/c")
+    assert sorted(tuple(r) for r in docs.collect()) == [
+        ("ana b+c", "%5Fa%2Fb 50%.txt", "ñ"), ("ana b+c", ".hid%", "x"), ("ana b+c", "empty", ""), ("ana b+c", "uno.txt", "la luz\ndel sol\nmar\n"),
+    ]
+    assert {(r["doc_key"], r["length"]) for r in found.collect()} >= {("bad.txt", 600), ("empty", 0)} and found.count() == 5
+    assert [r["doc_key"] for r in files.read_corpus(spark, f"{scratch_dir}/c", "u*.txt")[0].collect()] == ["uno.txt"]
 
 
 def test_frame_operators(spark):
