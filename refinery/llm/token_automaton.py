@@ -31,7 +31,7 @@ from refinery.llm.token_files import word_pieces
 from refinery.session import read_table
 
 NEVER, ALWAYS = 0, 1  # classes of tokens that no state allows, and that all states allow
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 5_000_000
 
 
 class MergeGadgets:
@@ -226,7 +226,7 @@ class TokenAutomaton:
                     owner = np.append(owner, i)
                     at = mark.end()
         distinct = pa.array(pieces, pa.string()).dictionary_encode()
-        ids, counts = self.encode_words(distinct.dictionary.to_pylist())
+        ids, counts = self.encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         code = np.asarray(distinct.indices, np.int64)
         for place, token in special:
             ids, counts = np.append(ids, np.int32(token)), np.append(counts, 1)
@@ -242,7 +242,7 @@ class TokenAutomaton:
         if not len(rows):
             return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1, np.int32)), pa.array([], pa.int32()))
         distinct = pieces.dictionary_encode()
-        ids, counts = self.encode_mixed(distinct.dictionary.to_pylist())
+        ids, counts = self.encode_mixed(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         code = np.asarray(distinct.indices)
         cuts = np.append(0, np.cumsum(np.bincount(rows, counts[code], len(texts)))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(cuts), pa.array(gather(ids, counts, code)))

@@ -29,7 +29,7 @@ _LOADED: dict[str, WordEncoder] = {}
 _UPPER, _LETTER, _CLOSING = (np.zeros(256, bool) for _ in range(3))
 _UPPER[65:91] = True
 _LETTER[65:91] = _LETTER[97:123] = True
-_CLOSING[list(b".,;:!?")] = True
+_CLOSING[list(b"!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~")] = True  # all ASCII marks but ">", which ends special tokens
 
 
 def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -41,17 +41,34 @@ def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringAr
     starts, ends, rows = word_spans(data, offsets)
     if not len(starts):
         return pa.array([], pa.large_string()), rows
-    plain = data < 128
-    plain[1:] &= ~((data[1:] == ord("|")) & (data[:-1] == ord("<")))  # special tokens keep their case
-    plain = np.logical_and.reduceat(plain, np.stack([starts, ends], 1).ravel()[: 2 * len(starts) - (ends[-1] == len(data))])[::2]
-    last = np.maximum.accumulate(np.where(_CLOSING[data], 0, np.arange(len(data))))[ends - 1]
-    split = (last >= starts) & (last < ends - 1) & _LETTER[data[last]]
-    lengths = np.insert(np.where(split, last + 1 - starts, ends - starts), np.flatnonzero(split) + 1, (ends - 1 - last)[split])
-    letters = data[~IS_SPACE[data]]
-    letters = letters + (_UPPER[letters] & np.repeat(plain, ends - starts)) * np.uint8(32)
-    cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    # Few bytes are upper-case or not ASCII, and few words end with a mark: only these are looked at one by one.
+    keeps_case = np.zeros(len(starts), bool)
+    marks = np.flatnonzero(data >= 128)
+    bars = np.flatnonzero(data == ord("|"))
+    special = bars[(bars > 0) & (data[bars - 1] == ord("<"))]  # special tokens keep their case
+    keeps_case[np.searchsorted(starts, np.concatenate([marks, special]), "right") - 1] = True
+    capitals = np.flatnonzero(_UPPER[data])
+    capitals = capitals[~keeps_case[np.searchsorted(starts, capitals, "right") - 1]]
+    folded = data.copy()
+    folded[capitals] += 32
+    last = ends - 1
+    closed = np.flatnonzero(_CLOSING[data[last]])
+    while len(closed):
+        last[closed] -= 1
+        closed = closed[last[closed] >= starts[closed]]
+        closed = closed[_CLOSING[data[last[closed]]]]
+    split = np.flatnonzero((last >= starts) & (last < ends - 1) & _LETTER[data[last]])
+    twice = np.ones(len(starts), np.int8)
+    twice[split] = 2
+    lengths = np.repeat(ends - starts, twice)
+    tail = split + np.arange(1, len(split) + 1)
+    lengths[tail] = (ends - 1 - last)[split]
+    lengths[tail - 1] -= lengths[tail]
+    cuts = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=cuts[1:])
+    letters = folded[~IS_SPACE[data]]
     pieces = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(cuts), pa.py_buffer(letters))
-    return pieces, np.repeat(rows, 1 + split)
+    return pieces, np.repeat(rows, twice)
 
 
 class WordEncoder:
@@ -101,20 +118,22 @@ class WordEncoder:
         """The ids of each text with ``end_id`` appended; a null text gives ``end_id`` alone."""
         pieces, rows = word_pieces(*text_bytes(texts))
         coded = pieces.dictionary_encode()
-        ids = self.word_ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ids = self.word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.int32)
+        first = np.append(np.cumsum(sizes, dtype=np.int32) - sizes, np.int32(len(flat)))
+        flat, sizes = np.append(flat, np.int32(end_id)), np.append(sizes, np.int32(1))
         # Every text ends with one more "word", the end id, after its last real one.
-        code = np.insert(
-            np.asarray(coded.indices, np.int64), np.searchsorted(rows, np.arange(len(texts)), "right"), len(ids)
-        )
-        first = np.append(np.cumsum(sizes) - sizes, len(flat))
-        flat, sizes = np.append(flat, np.int32(end_id)), np.append(sizes, 1)
+        last = np.cumsum(np.bincount(rows, minlength=len(texts)) + 1) - 1
+        real = np.ones(len(rows) + len(texts), bool)
+        real[last] = False
+        code = np.full(len(real), len(ids), np.int32)
+        code[real] = np.asarray(coded.indices)
         count = sizes[code]
-        after = np.cumsum(count)
-        at = np.arange(int(after[-1])) + np.repeat(first[code] - (after - count), count)
-        text_ends = after[np.flatnonzero(code == len(ids))]
-        return pa.ListArray.from_arrays(pa.array(np.append(0, text_ends), pa.int32()), pa.array(flat[at], pa.int32()))
+        after = np.cumsum(count, dtype=np.int32)
+        at = np.repeat(first[code] - (after - count), count)
+        at += np.arange(len(at), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), after[last])), pa.array(flat.take(at)))
 
 
 def _encoder(path: str) -> WordEncoder:
