@@ -285,14 +285,19 @@ def subject_rows(results: DataFrame, subject: str = SUBJECT) -> DataFrame:
     return results.where((F.col("driver_name") == F.lit(subject)) & F.col("year").isNotNull())
 
 
+def rows_in_order(results: DataFrame, subject: str = SUBJECT) -> DataFrame:
+    """The subject's rows with ``season_round``, their place within the year."""
+    rows = subject_rows(results, subject)
+    rest = [c for c in rows.columns if c not in ("year", "race_number")]
+    order = [F.col("race_number").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+    return rows.withColumn("season_round", F.row_number().over(Window.partitionBy("year").orderBy(*order)).cast("int"))
+
+
 def fact_results(
     results: DataFrame, races: DataFrame, seasons: DataFrame, drivers: DataFrame, teams: DataFrame, subject: str = SUBJECT
 ) -> DataFrame:
     """The subject's participations, the n-th of a year linked to the n-th race of that year."""
-    rows = subject_rows(results, subject)
-    rest = [c for c in rows.columns if c not in ("year", "race_number")]
-    order = [F.col("race_number").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
-    rows = rows.withColumn("season_round", F.row_number().over(Window.partitionBy("year").orderBy(*order)).cast("int"))
+    rows = rows_in_order(results, subject)
     j = (
         rows.join(
             races.select("race_id", "year", F.col("race_number").alias("season_round")),
@@ -319,6 +324,35 @@ def build_star(results: DataFrame, winners: DataFrame, subject: str = SUBJECT) -
     return LazyStar(results, winners, subject)
 
 
+def star_by_name(results: DataFrame, winners: DataFrame, subject: str = SUBJECT) -> Star:
+    """The star with names and years in place of ids, for reports that only count.
+
+    It has the rows of :func:`build_star`, but nothing is numbered or stored, so
+    a report is one plan over the cleaned inputs.
+    """
+    years, teams = union_distinct(results, winners, column="year"), [df.select(F.col("team").alias("team_name")) for df in (results, winners)]
+    names = winners.select(F.col("winner_name").alias("driver_name"))
+    seed = winners.sparkSession.range(1).select(F.lit(subject).alias("driver_name"))
+    races = races_in_order(winners).withColumn("race_id", F.struct("year", "date", "circuit"))
+    won = winners.na.drop(subset=["year", "date", "circuit", "winner_name", "team"])
+    rounds = races.select("race_id", "year", F.col("race_number").alias("season_round"))
+    own = rows_in_order(results, subject).where(F.col("team").isNotNull()).join(rounds, ["year", "season_round"])
+    return Star(
+        dim_season=years.select(F.col("year").alias("season_id"), "year"),
+        dim_race=races,
+        dim_driver=union_distinct(names, seed, column="driver_name").select(F.col("driver_name").alias("driver_id"), "driver_name"),
+        dim_team=union_distinct(*teams, column="team_name").select(F.col("team_name").alias("team_id"), "team_name"),
+        fact_winners=won.select(
+            F.struct("year", "date", "circuit").alias("race_id"),
+            F.col("year").alias("season_id"), F.col("winner_name").alias("driver_id"), F.col("team").alias("team_id"), "laps", "time",
+        ),
+        fact_results=own.select(
+            "race_id", F.col("year").alias("season_id"), F.col("driver_name").alias("driver_id"), F.col("team").alias("team_id"),
+            F.col("season_round").alias("race_number"), "grid_position", "race_position", "did_finish", "event",
+        ),
+    )
+
+
 def load_clean(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return clean_results(read_table(spark, root, "race_results")), clean_winners(read_table(spark, root, "race_winners"))
 
@@ -777,27 +811,27 @@ def run_star_constraint_report(spark: SparkSession, root: str, subject: str = SU
 
 
 def run_top_winners(spark: SparkSession, root: str, k: int = 10, subject: str = SUBJECT) -> DataFrame:
-    return top_winners(star_from_tables(spark, root, subject), k)
+    return top_winners(star_by_name(*load_clean(spark, root), subject), k)
 
 
 def run_wins_by_team(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return wins_by_team(star_from_tables(spark, root, subject))
+    return wins_by_team(star_by_name(*load_clean(spark, root), subject))
 
 
 def run_subject_wins(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return subject_wins(star_from_tables(spark, root, subject), subject)
+    return subject_wins(star_by_name(*load_clean(spark, root), subject), subject)
 
 
 def run_subject_participation_summary(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return participation_summary(star_from_tables(spark, root, subject))
+    return participation_summary(star_by_name(*load_clean(spark, root), subject))
 
 
 def run_subject_avg_finish_by_season(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return avg_finish_by_season(star_from_tables(spark, root, subject))
+    return avg_finish_by_season(star_by_name(*load_clean(spark, root), subject))
 
 
 def run_subject_podium_distribution(spark: SparkSession, root: str, top: int = 3, subject: str = SUBJECT) -> DataFrame:
-    return podium_distribution(star_from_tables(spark, root, subject), top)
+    return podium_distribution(star_by_name(*load_clean(spark, root), subject), top)
 
 
 def run_races_by_continent(spark: SparkSession, root: str) -> DataFrame:
@@ -805,11 +839,11 @@ def run_races_by_continent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_subject_avg_position_change(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return avg_position_change(star_from_tables(spark, root, subject))
+    return avg_position_change(star_by_name(*load_clean(spark, root), subject))
 
 
 def run_subject_season_report(spark: SparkSession, root: str, subject: str = SUBJECT) -> DataFrame:
-    return subject_season_report(star_from_tables(spark, root, subject), subject)
+    return subject_season_report(star_by_name(*load_clean(spark, root), subject), subject)
 
 
 def run_driver_career_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -106,3 +106,14 @@ def test_gates_fail_without_writing(spark, scratch_dir):
 def test_clean_winner_dates(spark):
     w = W.clean_winners(spark.createDataFrame(WINNERS, WINNER_COLS)).collect()
     assert [r["date"] for r in w] == [dt.date(2020, 3, 1), dt.date(2020, 4, 1), dt.date(2020, 4, 1), dt.date(2021, 3, 1), None]
+
+
+def test_reports_by_name_equal_those_by_id(star):
+    results, winners, built = star
+    named = W.star_by_name(results, winners, "Sub")
+    reports = [
+        W.top_winners, W.wins_by_team, lambda s: W.subject_wins(s, "Sub"), W.participation_summary, W.avg_finish_by_season,
+        W.podium_distribution, W.avg_position_change, lambda s: W.subject_season_report(s, "Sub"), W.table_counts,
+    ]
+    for report in reports:
+        assert report(named).collect() == report(built).collect()
