@@ -35,7 +35,7 @@ from refinery.operators.profile import (
     schema_summary,
     value_counts,
 )
-from refinery.session import read_table, work_dir
+from refinery.session import read_table, store_table, work_dir
 from refinery.sources.csv_lines import parse_lines
 from refinery.sources.files import write_csv
 
@@ -274,13 +274,19 @@ def dedup_by_content(clean: DataFrame) -> DataFrame:
 
 
 def customer_groups(clean: DataFrame) -> DataFrame:
-    """Orders sharing an email or a phone, transitively, form one customer."""
+    """Orders sharing an email or a phone, transitively, form one customer.
+
+    The three columns that matter are stored once, so the rounds of the
+    component search don't clean the orders again; so are the labels, which are
+    both counted and returned.
+    """
+    clean = store_table(clean.select("OrderID", "Email", "Phone").distinct(), "contacts")
     nodes = clean.select(F.col("OrderID").alias("node")).where(F.col("node").isNotNull())
     edges = clean.select(
         F.col("OrderID").alias("node"),
         F.explode(F.array(F.concat(F.lit("e:"), "Email"), F.concat(F.lit("p:"), "Phone"))).alias("key"),
     )
-    comp = connected_components(nodes, edges)
+    comp = store_table(connected_components(nodes, edges), "customers")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("OrderID"), F.col("component").alias("customer_id"), F.col("group_size").cast("bigint")
