@@ -9,6 +9,7 @@ every executor computes the same ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ import pyarrow as pa
 _RNG = np.random.Generator(np.random.PCG64(20250711))
 BYTE_VALUES = _RNG.integers(1, 2**64, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C13)  # 3 modulo 8: its powers repeat as late as possible
-SHINGLE_BITS = 42  # leaves 22 bits for the row within a block
 WORD_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 IS_SPACE = np.zeros(256, bool)
@@ -131,10 +131,9 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         value = np.where(here, mix(value * BASE + shifted + np.uint64(k)), value)
         alive &= here | (position == 0)
     value, row = value[alive], rows[alive]
-    # One sort of packed numbers: the row above, 42 bits of the hash below.
-    packed = np.sort((row.astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (value >> np.uint64(64 - SHINGLE_BITS)))
-    fresh = np.ones(len(packed), bool)
-    fresh[1:] = packed[1:] != packed[:-1]
-    packed = packed[fresh]
-    value, row = packed & np.uint64(2**SHINGLE_BITS - 1), packed >> np.uint64(SHINGLE_BITS)
-    return value, np.searchsorted(row, np.arange(len(column) + 1))
+    cuts = np.searchsorted(row, np.arange(len(column) + 1))
+    for start, stop in pairwise(cuts.tolist()):
+        value[start:stop].sort()
+    fresh = np.ones(len(value), bool)
+    fresh[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+    return value[fresh], np.append(0, np.cumsum(fresh))[cuts]

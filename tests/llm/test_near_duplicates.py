@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from refinery.llm.near_duplicates import near_duplicates
+from refinery.llm.text_hashing import shingle_sets
 
 SCHEMA = "doc_id long, text string, id string, node int, component string, kept int, n_shingles string"
 
@@ -72,3 +74,11 @@ def test_missing_ids_and_empty_table(spark):
     found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert found == {None: (3, False), 3: (3, True)}
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_set_size_of_a_very_long_text():
+    """Five million different shingles: hashes of fewer than 64 bits would make some of them equal."""
+    text = " ".join(map(str, range(5_000_000)))
+    values, offsets = shingle_sets(pa.array(["a b", text, None, "a b"]), 2)
+    assert offsets.tolist() == [0, 1, 5_000_000, 5_000_000, 5_000_001]
+    assert values[0] == values[-1]
