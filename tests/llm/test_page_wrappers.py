@@ -59,10 +59,10 @@ def test_wrapper_has_slots_repetitions_and_optional_parts(spark):
 
 
 def test_align_and_fold():
-    stream = [[sign, "", number, 1] for number, sign in enumerate(["li", "#", "li", "#", "li", "#", "hr"])]
+    stream = [[sign, "", number, 1, 0, 1] for number, sign in enumerate(["li", "#", "li", "#", "li", "#", "hr"])]
     folded = fold(stream)
     assert [t[0] for t in folded] == ["li+", "#+", "hr"]
-    assert [t[0] for t in align(folded, [["li", "", 1, 1], ["#", "", 1, 1]])] == ["li+", "#+", "hr?"]
+    assert [t[0] for t in align(folded, [["li", "", 1, 1, 0, 1], ["#", "", 1, 1, 0, 1]])] == ["li+", "#+", "hr?"]
 
 
 def test_layout_names_and_page_wide_forms_keep_the_article():
@@ -94,9 +94,9 @@ def test_every_layout_of_a_host_is_read_whole(spark):
     """Many pages of one layout, two of another with a teaser at the first one's place, and copies of one page."""
     story, report, copy = ("".join(f"{word} {{0}}. " for _ in range(9)) + "End." for word in ("Story", "Report", "Same"))
     rows = [(i, f"<article><h1>Title {i}</h1><p>{story.format(i)}</p></article>", f"Title {i} {story.format(i)}") for i in range(60)]
-    for i in (60, 61):  # only the body encloses both parts
+    for i in (60, 61):
         html = f'<article>Teaser {i}</article><div class="post"><p>{report.format(i)}</p></div>'
-        rows.append((i, html, f"The Daily Teaser {i} {report.format(i)}"))
+        rows.append((i, html, report.format(i)))
     rows += [(i, f"<section><p>{copy.format(0)}</p></section>", copy.format(0)) for i in range(62, 80)]
     made = [(i, "https://daily.example/", f'<body><div class="logo">The Daily</div>{html}</body>') for i, html, _ in rows]
     pages = spark.createDataFrame(made, "page_id long, url string, html string").repartition(5)
@@ -109,3 +109,45 @@ def test_article_behind_a_long_table(spark):
     rows = [(i, "https://tables.example/", f"<body>{table}<article><p>{text}</p></article></body>") for i, text in enumerate(texts)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == dict(enumerate(texts))
+
+
+def site(body, n=8):
+    """Pages of one site made by ``body(i)``."""
+    return [(i, "https://tales.example/", f"<html><body>{body(i)}</body></html>") for i in range(n)]
+
+
+def articles(spark, rows):
+    return {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_bars_beside_the_article_are_left_out(spark):
+    def body(i):
+        return (
+            '<div class="topbar"><a href="/">Home</a> <a href="/news">News</a></div>'
+            f'<div class="content"><h1>Tale {i}</h1><p>{f"Story {i} went on. " * 5}</p></div>'
+            f'<div class="right-column"><p>Read next: tale {i + 1}</p></div>'
+        )
+
+    assert articles(spark, site(body)) == {i: f"Tale {i} " + " ".join([f"Story {i} went on."] * 5) for i in range(8)}
+
+
+def test_headlines_in_headers_and_beside_the_text(spark):
+    story = lambda i: f"<p>Story {i} is long. <a href='/x'>More</a> of it follows here, with <i>number {i}</i>.</p>"
+    want = {i: f"Tale {i} By {i} Story {i} is long. More of it follows here, with number {i}." for i in range(8)}
+    own_header = lambda i: f"<header>Site</header><article><header><h1>Tale {i}</h1>By {i}</header>{story(i)}</article>"
+    apart = lambda i: (
+        f'<div class="logo">Site</div><div class="top"><h1>Tale {i}</h1></div><div class="by">By {i}</div><div class="text">{story(i)}</div>'
+        f'<div class="next"><a href="/{i}">A long title of another story, number {i}, that many should read</a></div>'
+    )
+    assert articles(spark, site(own_header)) == want
+    assert articles(spark, site(apart)) == want
+
+
+def test_deep_nesting_needs_little_memory():
+    import tracemalloc
+
+    html = '<div class="x">' * 100_000 + "<p>Deep down</p>" + "</div></b>" * 100_000
+    tracemalloc.start()
+    assert article_text(html) == "Deep down"
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
