@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
-from refinery.llm.decontamination import drop_leaks, find_leaks
+import numpy as np
+import pyarrow as pa
+
+from refinery.llm.decontamination import ItemIndex, drop_leaks, find_leaks
 
 SCHEMA = "doc_id long, text string, item_id string, edits int"
 
@@ -63,3 +67,57 @@ def test_empty_tables(spark):
     assert find_leaks(docs, bench.limit(0)).collect() == []
     assert drop_leaks(docs, bench.limit(0)).count() == 1
     assert drop_leaks(docs, bench).count() == 0
+
+
+def fewest_edits(item, text):
+    """Edits that turn ``item`` into the closest part of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_equals_full_alignment(spark):
+    """Random edits around the limit: one in twenty letters."""
+    rng = random.Random(11)
+    items = [(i, prose(rng, 60)[: rng.randint(90, 250)].strip()) for i in range(6)]
+    docs = []
+    for number in range(60):
+        letters = list(items[number % 6][1])
+        for _ in range(rng.randint(0, 16)):
+            at = rng.randrange(len(letters))
+            letters[at : at + 1] = rng.choice(["", "q", letters[at] + "z"])
+        docs.append((number, f"{prose(rng, rng.randint(0, 9))} {''.join(letters)} {prose(rng, rng.randint(0, 9))}".strip(), "", 0))
+    want = {}
+    for number, text, *_ in docs:
+        for item, letters in items:
+            edits = fewest_edits(letters, text)
+            if edits <= int(0.05 * len(letters)):
+                want[number, item] = edits
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert 10 < len(want) < 60
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == want
+
+
+def test_half_of_a_long_item(spark):
+    rng = random.Random(13)
+    item = prose(rng, 120)
+    half = item[150 : 150 + len(item) // 2]
+    docs = [(1, f"{prose(rng, 50)} {half} {prose(rng, 50)}", "", 0), (2, item, "", 0), (3, item[:150], "", 0)]
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.whole, r.edits) for r in found.collect()) == [(1, False, 0), (2, True, 0)]
+
+
+def test_items_that_share_an_opening():
+    """A thousand items with one opening, and a document that repeats it: only the item that is there is found."""
+    rng = random.Random(17)
+    opening = prose(rng, 18)[:100]
+    texts = [f"{opening} {prose(rng, 20)[:100]}".strip() for _ in range(1000)]
+    document = " ".join(f"{opening} {prose(rng, 22)}" for _ in range(100)) + " " + texts[5]
+    index = ItemIndex([*range(1000)], [np.frombuffer(t.encode(), np.uint8) for t in texts], 12, 0.05)
+    start = time.monotonic()
+    assert [(row, item, edits) for row, item, edits, *_ in index.leaks(pa.array([document]))] == [(0, 5, 0)]
+    assert time.monotonic() - start < 60
