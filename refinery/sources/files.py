@@ -5,7 +5,8 @@ Readers return DataFrames and never collect; writers overwrite their target.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,41 @@ def _file_name(path: Column, part: str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Folders listed and files scanned inside this block are dealt to tasks by the thousand, not by the dozen.
+
+    Spark counts every file as 4 MB when it fills tasks and lists up to 10,000
+    folders in a task each. With small files, starting those tasks takes longer
+    than reading. Settings of the session are restored at the end.
+    """
+    settings = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _listed_files(found: DataFrame, block: int = 10_000) -> DataFrame:
+    """``file_path`` of every file that Spark listed for a scan, as in ``_metadata.file_path``.
+
+    ``DataFrame.inputFiles`` fetches one path per call to the JVM; here a call
+    fetches a block of them, which is split again on the executors.
+    """
+    spark = found.sparkSession
+    join = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
+    paths = found._jdf.inputFiles()
+    # The paths are URL-encoded, so none holds a line feed.
+    blocks = [(join("\n", paths[i : i + block]),) for i in range(0, len(paths), block)]
+    listed = spark.createDataFrame(blocks, "paths string").select(F.explode(F.split("paths", "\n")).alias("path"))
+    # Only the listing writes out an empty host, as in file:///folder.
+    return listed.select(F.regexp_replace("path", "^([^:/]+:)///", "$1/").alias("file_path"))
+
+
 def read_corpus(spark: SparkSession, root: str, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Every file under ``root`` as one document: ``(documents, files)``.
 
@@ -78,20 +114,27 @@ def read_corpus(spark: SparkSession, root: str, glob: str | None = None) -> tupl
     characters, then line ends become LF. Files that can't be read are left out
     of the documents; ``files`` has ``group, doc_key, length`` of every file
     found, so that the missing ones can be told.
+
+    The documents are built on ``files``: persist it to use both. Run them
+    within ``many_small_files`` if the files are small.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    found = reader.load(root)
-    names = [_file_name(F.col("path"), r"([^/]+)/[^/]+$").alias("group"), _file_name(F.col("path"), r"([^/]+)$").alias("doc_key")]
+    with many_small_files(spark):
+        found = reader.load(root)
+
+    def names(path: Column) -> list[Column]:
+        return [_file_name(path, r"([^/]+)/[^/]+$").alias("group"), _file_name(path, r"([^/]+)$").alias("doc_key")]
+
     # Scans leave out empty files, but Spark's listing has them.
-    listed = spark.createDataFrame([(path,) for path in found.inputFiles()], "path string")
-    listed = listed.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")).select(*names)
-    filled = found.select(*names, "length")
-    empty = listed.join(filled, ["group", "doc_key"], "left_anti")
+    sizes = found.select("_metadata.file_path", "length").unionByName(_listed_files(found).withColumn("length", F.lit(0).cast("bigint")))
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    files = sizes.groupBy("file_path").agg(F.max("length").alias("length")).select(*names(path), "length")
     text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\ufffd"), F.lit(""))
-    documents = found.select(*names, normalize_line_ends(text).alias("text")).unionByName(empty.withColumn("text", F.lit("")))
-    return documents, filled.unionByName(empty.withColumn("length", F.lit(0).cast("bigint")))
+    documents = found.select(*names(F.col("path")), normalize_line_ends(text).alias("text"))
+    empty = files.where("length = 0").select("group", "doc_key", F.lit("").alias("text"))
+    return documents.unionByName(empty), files
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

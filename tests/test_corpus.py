@@ -152,6 +152,20 @@ def test_transposed_chords(spark):
     assert corpus.transpose_documents(long, chords, -1).first()["text"] == "B " * 20000
 
 
+def test_import_reads_many_small_files_in_few_tasks(spark, scratch_dir):
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    for artist in ("ana", "luis"):
+        os.makedirs(f"{scratch_dir}/in/{artist}")
+        for i in range(2000):
+            with open(f"{scratch_dir}/in/{artist}/{i}.txt", "w") as fh:
+                fh.write("la luz" * (i % 100 > 0))
+    stored = corpus.import_sheets(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert (stored.distinct().count(), stored.where("text = ''").count(), stored.count()) == (4000, 40, 4000)
+    # Each task that reads files stores one part; so does each shuffle partition with empty files.
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism + 8 + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
 def test_import_replaces_the_table_and_lists_unreadable_files(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/in/ana")
     for name, text in (("one.txt", "uno"), ("two.txt", "x" * 600)):

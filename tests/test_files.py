@@ -55,6 +55,15 @@ def test_read_corpus(spark, scratch_dir):
     assert [r["doc_key"] for r in files.read_corpus(spark, f"{scratch_dir}/c", "u*.txt")[0].collect()] == ["uno.txt"]
 
 
+def test_listed_files_in_blocks(spark, scratch_dir):
+    for name in ("a,b.txt", "ñ c+%2F.txt", "d\ne", "f", "g"):
+        with open(f"{scratch_dir}/{name}", "w") as fh:
+            fh.write(name)
+    found = spark.read.format("binaryFile").load(scratch_dir)
+    scanned = sorted(r[0] for r in found.select("_metadata.file_path").collect())
+    assert len(scanned) == 5 and sorted(r[0] for r in files._listed_files(found, block=2).collect()) == scanned
+
+
 def test_frame_operators(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", None, "z"), ("b", 3, "w"), (None, 1, "q")], "k string, o int, v string")
     assert sorted(tuple(r) for r in keep_first(df, ["k"], ["o"]).collect() if r["k"]) == [("a", 1, "y"), ("b", None, "z")]
