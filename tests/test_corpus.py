@@ -176,3 +176,26 @@ def test_import_replaces_the_table_and_lists_unreadable_files(spark, scratch_dir
         fh.write(b"crc\0" + bytes([0, 0, 2, 0]) + b"wrong   ")
     assert [tuple(r) for r in corpus.import_sheets(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()] == [("ana", "one.txt", "uno")]
     assert [r["doc_key"] for r in spark.read.parquet(f"{scratch_dir}/out/unreadable").collect()] == ["two.txt"]
+
+
+def test_insights_read_the_sheets_once(spark, scratch_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sheets = _docs(spark)
+    status = corpus.corpus_insights(spark, sheets.mapInPandas(counted, sheets.schema), scratch_dir)
+    assert set(status.values()) == {"ok"}
+    assert rows_read.value == sheets.count()
+
+    def stored(name):
+        return sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/{name}").collect()))
+
+    assert [row[:2] for row in stored("cleaned")] == [("ana", "a.txt"), ("ana", "b.txt"), ("bo", "z.txt")]
+    assert stored("dropped") == [("bo", "x.txt", "too_short"), ("bo", "y.txt", "unreadable")]
+    assert stored("stage_counts") == [("cleaned", 3), ("ko", 1), ("ok", 2), ("raw", 5)]
+    lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/rankings/by_artist/artist=ana").collect()]
+    assert lines == ["luz: 3", "sol: 3", "mar: 2", "del: 1"]
