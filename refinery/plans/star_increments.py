Growing star: clean the race rows once per load

Symptom: star_incremental_audit cleaned the same race sheets again for every table that it built from them.
Evidence: Spark's event log over 401,232 result rows and 20,310 winners shows ten costly scans of the raw sheets; they took most of 209 task CPU seconds. GC took 5.0 seconds.
Fix: Storing a first star and adding a batch each store the cleaned rows first. Rows of drivers other than the featured one keep only year and team, which is all that a star uses of them.
Effect: at 1 GB of input CPU 1813 -> 1192 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.23 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 143 -> 110 MB; at 6 GB of input CPU 8902 -> 3513 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.88 GB, longest task 89 -> 104 s, peak JVM execution memory of a task 216 -> 214 MB; with hot keys, at 1 GB of input CPU 2165 -> 1045 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.23 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 143 -> 110 MB.

@@ -25,6 +25,17 @@ from refinery.session import store_table
 _RACE_KEY = ["year", "date", "circuit"]
 
 
+def _cleaned_once(results: DataFrame, winners: DataFrame, subject: str) -> tuple[DataFrame, DataFrame]:
+    """Both inputs, stored, since each feeds several tables and is costly to clean.
+
+    A star takes only years and teams from the result rows of other drivers, so
+    their remaining columns are null.
+    """
+    own = F.col("driver_name") == F.lit(subject)
+    needed = [F.col(c) if c in ("year", "team") else F.when(own, F.col(c)).alias(c) for c in results.columns]
+    return store_table(results.select(*needed), "results"), store_table(winners, "winners")
+
+
 def _add_source_rows(rows: DataFrame, path: str, load_id: str) -> DataFrame:
     """Store a load's rows under their year and load; returns the rows of all loads."""
     rows = rows.where(F.col("year").isNotNull())
@@ -90,6 +101,7 @@ def store_star(
     spark: SparkSession, star_dir: str, results: DataFrame, winners: DataFrame, subject: str = W.SUBJECT, load_id: str = "first"
 ) -> W.Star:
     """Build the star of a first load in a new folder, with the source rows that later loads need."""
+    results, winners = _cleaned_once(results, winners, subject)
     _add_source_rows(W.subject_rows(results, subject), f"{star_dir}/source_results", load_id)
     _add_source_rows(winners, f"{star_dir}/source_winners", load_id)
     W.write_star(W.build_star(results, winners, subject), star_dir)
@@ -110,6 +122,7 @@ def add_to_star(
     under a ``load_id`` that was stored before: then the load is repeated, not added.
     """
     load_id = load_id or uuid.uuid4().hex
+    results, winners = _cleaned_once(results, winners, subject)
     participations = W.subject_rows(results, subject)
     years = participations.select("year").union(winners.where(F.col("year").isNotNull()).select("year")).distinct()
     years = [r["year"] for r in years.collect()]  # the calendar years of one batch

@@ -79,6 +79,31 @@ def test_empty_star_and_facts_that_lose_their_race(spark, scratch_dir):
     assert sorted((r["fact_id"], r["race_position"]) for r in grown.fact_results.collect()) == [(1, 3), (2, 2)]
 
 
+def test_inputs_are_cleaned_once_a_load(spark, scratch_dir):
+    """Each load reads its rows once; rows of other, unnamed and repeated drivers still give years and teams."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sheets = [
+        ("Sub", "1", "2020", "GP", "Red", "1", "2", None), ("Sub", "1", "2020", "GP", "Red", "1", "2", None),
+        ("Sub", "2", None, "GP", "Grey", "1", "2", None), ("Other", "1", "2019", "GP", "Blue", "1", "x", None),
+        (None, "1", "2018", "GP", "Green", "1", "1", None), ("Other", "1", None, None, None, None, None, None),
+    ]
+    raw = spark.createDataFrame(sheets, RESULT_COLS)
+    results = W.clean_results(raw.mapInPandas(counted, raw.schema))
+    winners = _winners(spark, ("2020-03-01", "Ring", "Ace"), ("2020-04-01", "Oval", "Ace"))
+    I.store_star(spark, scratch_dir, results, winners, "Sub")
+    assert rows_read.value == len(sheets)
+    grown = I.add_to_star(spark, scratch_dir, results, winners.limit(0), "Sub")
+    assert rows_read.value == 2 * len(sheets)
+    both = W.clean_results(raw.union(raw))
+    assert _content(grown) == _content(W.build_star(both, winners, "Sub"))
+
+
 def test_sample_split_by_row(spark, small, scratch_dir):
     """Any split of the stored sample, here by driver and circuit, gives the star of one build."""
     results, winners = W.load_clean(spark, small)
